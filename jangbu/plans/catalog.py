@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jangbu.operators import pivots
+from jangbu.operators import anomaly, cards, evidence, patterns, pivots, traders
 from jangbu.sources.ledger import current_ledger
 
 
@@ -48,6 +48,94 @@ def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivots.monthly_trend(current_ledger(spark, tables_dir))
 
 
+def trader_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traders.trader_top10(current_ledger(spark, tables_dir))
+
+
+def trader_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traders.trader_months(current_ledger(spark, tables_dir))
+
+
+def trader_hhi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traders.trader_hhi(current_ledger(spark, tables_dir))
+
+
+def evidence_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evidence.evidence_analysis(current_ledger(spark, tables_dir))
+
+
+def evidence_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evidence.evidence_share(current_ledger(spark, tables_dir))
+
+
+def card_status_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.card_status_matrix(current_ledger(spark, tables_dir))
+
+
+def card_missing_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.card_missing_detail(current_ledger(spark, tables_dir))
+
+
+def card_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.card_matrix(current_ledger(spark, tables_dir))
+
+
+def nondeductible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.nondeductible(current_ledger(spark, tables_dir))
+
+
+def weekday_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.weekday_summary(current_ledger(spark, tables_dir))
+
+
+def weekday_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.weekday_by_class(current_ledger(spark, tables_dir))
+
+
+def amount_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.amount_summary(current_ledger(spark, tables_dir))
+
+
+def amount_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.amount_by_class(current_ledger(spark, tables_dir))
+
+
+def input_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.input_delay(current_ledger(spark, tables_dir))
+
+
+def e_invoice_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.e_invoice_rate(current_ledger(spark, tables_dir))
+
+
+def anomaly_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomaly.anomaly_amount(current_ledger(spark, tables_dir))
+
+
+def anomaly_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomaly.anomaly_negative(current_ledger(spark, tables_dir))
+
+
+def anomaly_swing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomaly.anomaly_swing(current_ledger(spark, tables_dir))
+
+
+def anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomaly.anomalies(current_ledger(spark, tables_dir))
+
+
+def anomaly_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomaly.anomaly_frequency(current_ledger(spark, tables_dir))
+
+
+def anomaly_stopped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomaly.anomaly_stopped(current_ledger(spark, tables_dir))
+
+
+def month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomaly.month_change(current_ledger(spark, tables_dir))
+
+
 # name -> (runner, DuckDB check SQL or None). Used by the test-suite and by the reports job.
 CATALOG = {
     "basic_pivot": (basic_pivot, pivots.BASIC_PIVOT_SQL),
@@ -59,4 +147,26 @@ CATALOG = {
     "monthly_long_count": (monthly_long_count, pivots.MONTHLY_LONG_COUNT_SQL),
     "account_monthly": (account_monthly, pivots.ACCOUNT_MONTHLY_SQL),
     "monthly_trend": (monthly_trend, pivots.MONTHLY_TREND_SQL),
+    "trader_top10": (trader_top10, traders.TRADER_TOP10_SQL),
+    "trader_months": (trader_months, traders.TRADER_MONTHS_SQL),
+    "trader_hhi": (trader_hhi, traders.TRADER_HHI_SQL),
+    "evidence_analysis": (evidence_analysis, evidence.EVIDENCE_ANALYSIS_SQL),
+    "evidence_share": (evidence_share, evidence.EVIDENCE_SHARE_SQL),
+    "card_status_matrix": (card_status_matrix, cards.CARD_STATUS_MATRIX_SQL),
+    "card_missing_detail": (card_missing_detail, cards.CARD_MISSING_DETAIL_SQL),
+    "card_matrix": (card_matrix, cards.CARD_MATRIX_SQL),
+    "nondeductible": (nondeductible, cards.NONDEDUCTIBLE_SQL),
+    "weekday_summary": (weekday_summary, patterns.WEEKDAY_SUMMARY_SQL),
+    "weekday_by_class": (weekday_by_class, patterns.WEEKDAY_BY_CLASS_SQL),
+    "amount_summary": (amount_summary, patterns.AMOUNT_SUMMARY_SQL),
+    "amount_by_class": (amount_by_class, patterns.AMOUNT_BY_CLASS_SQL),
+    "input_delay": (input_delay, patterns.INPUT_DELAY_SQL),
+    "e_invoice_rate": (e_invoice_rate, patterns.E_INVOICE_RATE_SQL),
+    "anomaly_amount": (anomaly_amount, anomaly.ANOMALY_AMOUNT_SQL),
+    "anomaly_negative": (anomaly_negative, anomaly.ANOMALY_NEGATIVE_SQL),
+    "anomaly_swing": (anomaly_swing, anomaly.ANOMALY_SWING_SQL),
+    "anomalies": (anomalies, anomaly.ANOMALIES_SQL),
+    "anomaly_frequency": (anomaly_frequency, anomaly.ANOMALY_FREQUENCY_SQL),
+    "anomaly_stopped": (anomaly_stopped, None),
+    "month_change": (month_change, None),
 }
