@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jangbu.operators import anomaly, cards, evidence, patterns, pivots, traders
+from jangbu.operators import anomaly, cards, charts, evidence, patterns, pivots, traders
 from jangbu.sources.ledger import current_ledger
 
 
@@ -136,6 +136,134 @@ def month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.month_change(current_ledger(spark, tables_dir))
 
 
+def pl_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.pl_overview(current_ledger(spark, tables_dir))
+
+
+def revenue_vs_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.revenue_vs_cost(current_ledger(spark, tables_dir))
+
+
+def expense_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.expense_breakdown(current_ledger(spark, tables_dir))
+
+
+def cost_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.cost_structure(current_ledger(spark, tables_dir))
+
+
+def profit_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.profit_margin(current_ledger(spark, tables_dir))
+
+
+def monthly_pl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.monthly_pl(current_ledger(spark, tables_dir))
+
+
+def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.monthly_revenue(current_ledger(spark, tables_dir))
+
+
+def monthly_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.monthly_expense(current_ledger(spark, tables_dir))
+
+
+def monthly_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.monthly_count(current_ledger(spark, tables_dir))
+
+
+def monthly_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.monthly_avg(current_ledger(spark, tables_dir))
+
+
+def top_traders_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.top_traders_expense(current_ledger(spark, tables_dir))
+
+
+def top_traders_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.top_traders_revenue(current_ledger(spark, tables_dir))
+
+
+def trader_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.trader_pareto(current_ledger(spark, tables_dir))
+
+
+def traders_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.traders_per_account(current_ledger(spark, tables_dir))
+
+
+def top5_trader_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.top5_trader_months(current_ledger(spark, tables_dir))
+
+
+def evidence_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.evidence_amount(current_ledger(spark, tables_dir))
+
+
+def evidence_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.evidence_count(current_ledger(spark, tables_dir))
+
+
+def class_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.class_evidence(current_ledger(spark, tables_dir))
+
+
+def month_evidence_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.month_evidence_count(current_ledger(spark, tables_dir))
+
+
+def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.payment_mix(current_ledger(spark, tables_dir))
+
+
+def card_missing_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.card_missing_monthly(current_ledger(spark, tables_dir))
+
+
+def card_missing_traders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.card_missing_traders(current_ledger(spark, tables_dir))
+
+
+def card_deduction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.card_deduction(current_ledger(spark, tables_dir))
+
+
+def amount_boxplot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.amount_boxplot(current_ledger(spark, tables_dir))
+
+
+def large_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.large_transactions(current_ledger(spark, tables_dir))
+
+
+def weekend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.weekend_split(current_ledger(spark, tables_dir))
+
+
+def weekday_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.weekday_counts(current_ledger(spark, tables_dir))
+
+
+def amount_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.amount_distribution(current_ledger(spark, tables_dir))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.source_mix(current_ledger(spark, tables_dir))
+
+
+def account_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.account_heatmap(current_ledger(spark, tables_dir))
+
+
+def cumulative_pl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.cumulative_pl(current_ledger(spark, tables_dir))
+
+
+def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.dashboard_kpis(current_ledger(spark, tables_dir))
+
+
 # name -> (runner, DuckDB check SQL or None). Used by the test-suite and by the reports job.
 CATALOG = {
     "basic_pivot": (basic_pivot, pivots.BASIC_PIVOT_SQL),
@@ -169,4 +297,36 @@ CATALOG = {
     "anomaly_frequency": (anomaly_frequency, anomaly.ANOMALY_FREQUENCY_SQL),
     "anomaly_stopped": (anomaly_stopped, None),
     "month_change": (month_change, None),
+    "pl_overview": (pl_overview, charts.PL_OVERVIEW_SQL),
+    "revenue_vs_cost": (revenue_vs_cost, charts.REVENUE_VS_COST_SQL),
+    "expense_breakdown": (expense_breakdown, charts.EXPENSE_BREAKDOWN_SQL),
+    "cost_structure": (cost_structure, charts.COST_STRUCTURE_SQL),
+    "profit_margin": (profit_margin, charts.PROFIT_MARGIN_SQL),
+    "monthly_pl": (monthly_pl, charts.MONTHLY_PL_SQL),
+    "monthly_revenue": (monthly_revenue, charts.MONTHLY_REVENUE_SQL),
+    "monthly_expense": (monthly_expense, charts.MONTHLY_EXPENSE_SQL),
+    "monthly_count": (monthly_count, charts.MONTHLY_COUNT_SQL),
+    "monthly_avg": (monthly_avg, charts.MONTHLY_AVG_SQL),
+    "top_traders_expense": (top_traders_expense, charts.TOP_TRADERS_EXPENSE_SQL),
+    "top_traders_revenue": (top_traders_revenue, charts.TOP_TRADERS_REVENUE_SQL),
+    "trader_pareto": (trader_pareto, charts.TRADER_PARETO_SQL),
+    "traders_per_account": (traders_per_account, charts.TRADERS_PER_ACCOUNT_SQL),
+    "top5_trader_months": (top5_trader_months, charts.TOP5_TRADER_MONTHS_SQL),
+    "evidence_amount": (evidence_amount, charts.EVIDENCE_AMOUNT_SQL),
+    "evidence_count": (evidence_count, charts.EVIDENCE_COUNT_SQL),
+    "class_evidence": (class_evidence, charts.CLASS_EVIDENCE_SQL),
+    "month_evidence_count": (month_evidence_count, charts.MONTH_EVIDENCE_COUNT_SQL),
+    "payment_mix": (payment_mix, charts.PAYMENT_MIX_SQL),
+    "card_missing_monthly": (card_missing_monthly, charts.CARD_MISSING_MONTHLY_SQL),
+    "card_missing_traders": (card_missing_traders, charts.CARD_MISSING_TRADERS_SQL),
+    "card_deduction": (card_deduction, charts.CARD_DEDUCTION_SQL),
+    "amount_boxplot": (amount_boxplot, charts.AMOUNT_BOXPLOT_SQL),
+    "large_transactions": (large_transactions, charts.LARGE_TRANSACTIONS_SQL),
+    "weekend_split": (weekend_split, charts.WEEKEND_SPLIT_SQL),
+    "weekday_counts": (weekday_counts, charts.WEEKDAY_COUNTS_SQL),
+    "amount_distribution": (amount_distribution, charts.AMOUNT_DISTRIBUTION_SQL),
+    "source_mix": (source_mix, charts.SOURCE_MIX_SQL),
+    "account_heatmap": (account_heatmap, charts.ACCOUNT_HEATMAP_SQL),
+    "cumulative_pl": (cumulative_pl, charts.CUMULATIVE_PL_SQL),
+    "dashboard_kpis": (dashboard_kpis, charts.DASHBOARD_KPIS_SQL),
 }
