@@ -37,7 +37,9 @@ def weekday(dt: Column | str = "acct_dt") -> Column:
 
 
 def weekday_name(wd: Column | str = "weekday") -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in S.WEEKDAY_NAMES]), _c(wd) + F.lit(1))
+    """월..일 for weekday 0..6, null for a null weekday."""
+    wd = _c(wd)
+    return F.when(wd.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in S.WEEKDAY_NAMES]), wd + F.lit(1)))
 
 
 def trader_filled(trader: Column | str = "trader") -> Column:

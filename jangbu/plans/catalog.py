@@ -8,8 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jangbu.operators import anomaly, cards, charts, evidence, patterns, pivots, traders
-from jangbu.sources.ledger import current_ledger
+from jangbu.operators import anomaly, approx, cards, charts, evidence, journal, patterns, pivots, quality, traders
+from jangbu.plans import jobs
+from jangbu.sources import ledger as ledger_files
+from jangbu.sources.ledger import current_ledger, read_ledger
+from jangbu.sources.sinks import new_run_dir, write_and_reload
+from jangbu.sources.tables import ACCOUNT_CODES, CARD_SLIPS, COMPANIES, INCOME_ITEMS, JOURNAL_LINES, VAT_SLIPS, read_table
+from jangbu.streaming import totals
 
 
 def basic_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,6 +269,118 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.dashboard_kpis(current_ledger(spark, tables_dir))
 
 
+def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
+def classify_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.classify_journal(_t(spark, tables_dir, JOURNAL_LINES))
+
+
+def statement_monthly_pl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.statement_monthly_pl(_t(spark, tables_dir, JOURNAL_LINES))
+
+
+def income_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.income_verification(_t(spark, tables_dir, JOURNAL_LINES), _t(spark, tables_dir, INCOME_ITEMS))
+
+
+def inventory_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.inventory_check(_t(spark, tables_dir, JOURNAL_LINES), _t(spark, tables_dir, INCOME_ITEMS))
+
+
+def slip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.slip_count(_t(spark, tables_dir, JOURNAL_LINES))
+
+
+def company_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.company_type(_t(spark, tables_dir, JOURNAL_LINES))
+
+
+def company_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.company_profile(_t(spark, tables_dir, COMPANIES), _t(spark, tables_dir, JOURNAL_LINES))
+
+
+def card_unreflected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.card_unreflected(_t(spark, tables_dir, CARD_SLIPS))
+
+
+def attach_vat_slips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.attach_vat_slips(_t(spark, tables_dir, JOURNAL_LINES), _t(spark, tables_dir, VAT_SLIPS))
+
+
+def journal_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged slips, written to a new quarantine table and returned from it."""
+    flagged = journal.journal_balance_check(_t(spark, tables_dir, JOURNAL_LINES))
+    return write_and_reload(flagged, new_run_dir(spark, "quarantine/journal_balance"))
+
+
+def trader_evidence_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.trader_evidence_months(_t(spark, tables_dir, JOURNAL_LINES), _t(spark, tables_dir, VAT_SLIPS))
+
+
+def build_merged_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.build_merged_ledger(
+        _t(spark, tables_dir, JOURNAL_LINES), _t(spark, tables_dir, VAT_SLIPS),
+        _t(spark, tables_dir, CARD_SLIPS), _t(spark, tables_dir, ACCOUNT_CODES),
+    )
+
+
+def required_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts per company-year; the failing rows go to a new quarantine table with their rule names."""
+    led = current_ledger(spark, tables_dir)
+    quality.failing_rows(led).write.parquet(new_run_dir(spark, "quarantine/required_columns"))
+    return quality.required_column_check(led)
+
+
+def approx_distinct_traders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_traders(current_ledger(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles(current_ledger(spark, tables_dir))
+
+
+def latest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_files.latest_files(read_ledger(spark, tables_dir))
+
+
+def ledger_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_files.version_changes(read_ledger(spark, tables_dir))
+
+
+def load_current_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.load_current_ledger(spark, tables_dir)
+
+
+def ledger_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.ledger_reports_job(spark, tables_dir)
+
+
+def refresh_ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.refresh_ledger_upsert(spark, tables_dir)
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_summary(current_ledger(spark, tables_dir))
+
+
+def run_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.run_meta(current_ledger(spark, tables_dir))
+
+
+def summary_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.summary_document(current_ledger(spark, tables_dir))
+
+
+def card_uses_stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.card_uses_stream_totals(spark, tables_dir)
+
+
+def journal_stream_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.journal_stream_month_totals(spark, tables_dir)
+
+
 # name -> (runner, DuckDB check SQL or None). Used by the test-suite and by the reports job.
 CATALOG = {
     "basic_pivot": (basic_pivot, pivots.BASIC_PIVOT_SQL),
@@ -329,4 +446,29 @@ CATALOG = {
     "account_heatmap": (account_heatmap, charts.ACCOUNT_HEATMAP_SQL),
     "cumulative_pl": (cumulative_pl, charts.CUMULATIVE_PL_SQL),
     "dashboard_kpis": (dashboard_kpis, charts.DASHBOARD_KPIS_SQL),
+    "classify_journal": (classify_journal, journal.CLASSIFY_JOURNAL_SQL),
+    "statement_monthly_pl": (statement_monthly_pl, journal.STATEMENT_MONTHLY_PL_SQL),
+    "income_verification": (income_verification, journal.INCOME_VERIFICATION_SQL),
+    "inventory_check": (inventory_check, journal.INVENTORY_CHECK_SQL),
+    "slip_count": (slip_count, journal.SLIP_COUNT_SQL),
+    "company_type": (company_type, journal.COMPANY_TYPE_SQL),
+    "company_profile": (company_profile, journal.COMPANY_PROFILE_SQL),
+    "card_unreflected": (card_unreflected, journal.CARD_UNREFLECTED_SQL),
+    "attach_vat_slips": (attach_vat_slips, journal.ATTACH_VAT_SLIPS_SQL),
+    "journal_balance_check": (journal_balance_check, journal.JOURNAL_BALANCE_CHECK_SQL),
+    "trader_evidence_months": (trader_evidence_months, journal.TRADER_EVIDENCE_MONTHS_SQL),
+    "build_merged_ledger": (build_merged_ledger, None),
+    "required_column_check": (required_column_check, quality.REQUIRED_COLUMN_CHECK_SQL),
+    "approx_distinct_traders": (approx_distinct_traders, None),
+    "approx_amount_quantiles": (approx_amount_quantiles, None),
+    "latest_files": (latest_files, ledger_files.LATEST_FILES_SQL),
+    "ledger_version_changes": (ledger_version_changes, ledger_files.LEDGER_VERSION_CHANGES_SQL),
+    "load_current_ledger": (load_current_ledger, ledger_files.LOAD_CURRENT_LEDGER_SQL),
+    "ledger_reports_job": (ledger_reports_job, None),
+    "refresh_ledger_upsert": (refresh_ledger_upsert, ledger_files.REFRESH_LEDGER_UPSERT_SQL),
+    "run_summary": (run_summary, ledger_files.RUN_SUMMARY_SQL),
+    "run_meta": (run_meta, ledger_files.RUN_META_SQL),
+    "summary_document": (summary_document, None),
+    "card_uses_stream_totals": (card_uses_stream_totals, totals.CARD_USES_STREAM_TOTALS_SQL),
+    "journal_stream_month_totals": (journal_stream_month_totals, totals.JOURNAL_STREAM_MONTH_TOTALS_SQL),
 }

@@ -203,3 +203,58 @@ with files as (
   from cur0
 )
 """
+
+_FILES_SQL = r"""
+with f as (
+  select company, fiscal_year, file_name, count(*) as lines,
+         regexp_extract(file_name, '^result_(\d{4})_v(\d+)_(\d{8}_\d{6})\.json$', 3) as stamp,
+         try_cast(nullif(regexp_extract(file_name, '^result_(\d{4})_v(\d+)_(\d{8}_\d{6})\.json$', 2), '') as int) as version
+  from ledger_rows where company is not null and file_name is not null group by all),
+rf as (select *, row_number() over (partition by company, fiscal_year
+                                    order by stamp desc, coalesce(version, -1) desc, file_name desc) as file_rank,
+              count(*) over (partition by company, fiscal_year) as files
+       from f)
+"""
+
+LATEST_FILES_SQL = _FILES_SQL + """
+select company, fiscal_year, file_name, version, strptime(stamp, '%Y%m%d_%H%M%S') as made_at, files, lines
+from rf where file_rank = 1
+"""
+
+REFRESH_LEDGER_UPSERT_SQL = _FILES_SQL + """
+select company, fiscal_year, file_name, lines from rf where file_rank = 1
+"""
+
+LEDGER_VERSION_CHANGES_SQL = _FILES_SQL + """,
+n as (select l.company, l.fiscal_year, l.row_no, l.net_amount from ledger_rows l
+      join rf using (company, fiscal_year, file_name) where rf.file_rank = 1 and rf.files >= 2),
+p as (select l.company, l.fiscal_year, l.row_no, l.net_amount from ledger_rows l
+      join rf using (company, fiscal_year, file_name) where rf.file_rank = 2)
+select coalesce(n.company, p.company) as company, coalesce(n.fiscal_year, p.fiscal_year) as fiscal_year,
+       coalesce(n.row_no, p.row_no) as row_no,
+       case when p.row_no is null then 'added' when n.row_no is null then 'removed' else 'amount' end as change,
+       p.net_amount as old_amount, n.net_amount as new_amount
+from n full join p on n.company = p.company and n.fiscal_year = p.fiscal_year and n.row_no = p.row_no
+where p.row_no is null or n.row_no is null or n.net_amount is distinct from p.net_amount
+"""
+
+LOAD_CURRENT_LEDGER_SQL = CURRENT_LEDGER_SQL + """
+select company, fiscal_year, file_name, row_no, source, pl_class, sort_order, account, account_code, evidence_type,
+       trader, month, net_amount, slip_no, acct_date, source_type, acct_dt, weekday, weekday_name, trader_filled,
+       evidence_name
+from cur where row_no is not null
+"""
+
+RUN_SUMMARY_SQL = CURRENT_LEDGER_SQL + """
+select company, fiscal_year, pl_class, sum(count(*)) over (partition by company, fiscal_year) as rows,
+       min(min(month)) over (partition by company, fiscal_year) as min_month,
+       max(max(month)) over (partition by company, fiscal_year) as max_month,
+       coalesce(sum(net_amount), 0) as class_total, count(*) as class_rows
+from cur group by company, fiscal_year, pl_class
+"""
+
+RUN_META_SQL = CURRENT_LEDGER_SQL + """
+select company, fiscal_year, cast(fiscal_year as varchar) || '년' as period, count(*) as rows,
+       max(file_name) as source_file, now() as created_at
+from cur group by all
+"""
