@@ -5,6 +5,10 @@ their size grows with the number of companies, not with the ledger lines. Still,
 stay small, so the side is counted first (bounded by ``limit``) and broadcast only when it has at most
 ``max_rows`` rows; beyond that the plan falls back to a shuffle join, where adaptive execution splits
 skewed partitions.
+
+When several lookups share one bound (for example every per-company-year table has at most as many rows
+as there are company-years), check the bound once with ``fits_broadcast`` and pass the answer to
+``join_checked`` instead of counting each side again.
 """
 
 from __future__ import annotations
@@ -22,8 +26,11 @@ def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool
     return small.limit(max_rows + 1).count() <= max_rows
 
 
+def join_checked(big: DataFrame, small: DataFrame, on, how: str, fits: bool) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its bound was checked (``fits``)."""
+    return big.join(F.broadcast(small) if fits else small, on, how)
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with a derived lookup table, broadcasting the lookup only when its size is checked."""
-    if fits_broadcast(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return join_checked(big, small, on, how, fits_broadcast(small, max_rows))

@@ -16,12 +16,13 @@ makes a rerun after a stop idempotent.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jangbu.functions.derive import with_ledger_columns
-from jangbu.functions.joins import join_small
+from jangbu.functions.joins import fits_broadcast, join_checked
 from jangbu.operators import anomaly, cards, charts, evidence, patterns, pivots, traders
 from jangbu.sources.ledger import FILE_KEY, SCOPE, current_rows, latest_files, read_ledger
 from jangbu.sources.sinks import new_run_dir, storage_root
@@ -169,25 +170,54 @@ def newest_finished(spark: SparkSession, out: str) -> DataFrame | None:
     return finished.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*FILE_KEY)
 
 
-def current_report_rows(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """Rows of report ``name`` for the file recorded as finished for each company-year."""
+def current_report_rows(spark: SparkSession, out: str, name: str, newest: DataFrame | None = None, fits: bool | None = None) -> DataFrame:
+    """Rows of report ``name`` for the file recorded as finished for each company-year.
+
+    ``newest`` (from ``newest_finished``) and its checked size ``fits`` can be passed in when several
+    reports are read at once."""
     table = spark.read.parquet(f"{out}/reports/{name}")
-    newest = newest_finished(spark, out)
+    if newest is None:
+        newest = newest_finished(spark, out)
     if newest is None:
         return table.limit(0)
-    return join_small(table, newest, FILE_KEY, "left_semi")
+    if fits is None:
+        fits = fits_broadcast(newest)
+    return join_checked(table, newest, FILE_KEY, "left_semi", fits)
 
 
-def build_reports(spark: SparkSession, base: DataFrame, out: str, reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+# Report tables written at the same time. Each report is its own Spark job; running several at once keeps
+# the executors busy while the driver plans the next one, since most reports are small aggregates.
+PARALLEL_REPORT_WRITES = 8
+
+
+def build_reports(
+    spark: SparkSession,
+    base: DataFrame,
+    out: str,
+    reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    parallel: int = PARALLEL_REPORT_WRITES,
+) -> None:
     """Build every report over ``base`` (current rows of the company-years to (re)build) and write each
-    into ``out/reports/<name>``, replacing only the (company, fiscal_year, file_name) partitions built."""
+    into ``out/reports/<name>``, replacing only the (company, fiscal_year, file_name) partitions built.
+
+    The (company, fiscal_year, file_name) list is written once to the checkpoint folder and its size checked
+    once; every report joins it to learn the file its company-year was built from. Up to ``parallel``
+    report jobs run at the same time."""
     _dynamic_overwrite(spark)
     files = base.select(*FILE_KEY).distinct()
-    for name, op in (reports or LEDGER_REPORTS).items():
-        report = op(base)
-        with_file = join_small(report, files, SCOPE, "inner")
+    if spark.sparkContext.getCheckpointDir():
+        files = files.checkpoint()
+    fits = fits_broadcast(files)
+
+    def write(name: str, op: Callable[[DataFrame], DataFrame]) -> None:
+        with_file = join_checked(op(base), files, SCOPE, "inner", fits)
         with_file.write.mode("overwrite").partitionBy(*FILE_KEY).parquet(f"{out}/reports/{name}")
 
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        pending = [pool.submit(write, name, op) for name, op in (reports or LEDGER_REPORTS).items()]
+        for job in pending:
+            job.result()
+
 
 def ledger_reports_job_into(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Build all reports for every company-year whose newest file is not recorded as finished in ``out``,
@@ -201,26 +231,32 @@ def ledger_reports_job_into(spark: SparkSession, tables_dir: str, out: str) -> D
     todo = newest if finished is None else newest.join(finished, FILE_KEY, "left_anti")
     todo = todo.checkpoint() if spark.sparkContext.getCheckpointDir() else todo.cache()
     if todo.limit(1).count() > 0:
-        current = join_small(ledger, todo, FILE_KEY, "left_semi")
+        fits = fits_broadcast(todo)
+        current = join_checked(ledger, todo, FILE_KEY, "left_semi", fits)
         write_base(with_ledger_columns(current), f"{out}/base")
-        base = join_small(read_base(spark, f"{out}/base"), todo, FILE_KEY, "left_semi")
+        base = join_checked(read_base(spark, f"{out}/base"), todo, FILE_KEY, "left_semi", fits)
         build_reports(spark, base, out)
         todo.write.mode("append").parquet(_finished_path(out))
     return report_counts(spark, out)
 
 
 def report_counts(spark: SparkSession, out: str) -> DataFrame:
-    """(company, fiscal_year, report, rows) for every finished company-year and report with rows."""
-    parts = [
-        current_report_rows(spark, out, name).groupBy(*SCOPE).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).withColumn(
-            "report", F.lit(name)
-        )
-        for name in LEDGER_REPORTS
-    ]
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df.select(*SCOPE, "report", "rows")
+    """(company, fiscal_year, report, rows) for every finished company-year and report with rows.
+
+    The key columns of all report tables (partition values only, so no data column is read) are unioned and
+    counted in one aggregate, so the count is one shuffle however many reports there are."""
+    newest = newest_finished(spark, out)
+    keys = None
+    for name in LEDGER_REPORTS:
+        part = spark.read.parquet(f"{out}/reports/{name}").select(*FILE_KEY, F.lit(name).alias("report"))
+        keys = part if keys is None else keys.unionByName(part)
+    if newest is None:
+        keys = keys.limit(0)
+    else:
+        if spark.sparkContext.getCheckpointDir():
+            newest = newest.checkpoint()
+        keys = join_checked(keys, newest, FILE_KEY, "left_semi", fits_broadcast(newest))
+    return keys.groupBy(*SCOPE, "report").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(*SCOPE, "report", "rows")
 
 
 def ledger_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,10 +306,11 @@ def refresh_ledger(spark: SparkSession, batch: DataFrame, state: str, rebuild_re
         ).drop("_old")
     newer = incoming.checkpoint() if spark.sparkContext.getCheckpointDir() else incoming.cache()
     if newer.limit(1).count() > 0:
-        rows = join_small(batch, newer.select(*FILE_KEY), FILE_KEY, "left_semi")
+        fits = fits_broadcast(newer)
+        rows = join_checked(batch, newer.select(*FILE_KEY), FILE_KEY, "left_semi", fits)
         write_base(with_ledger_columns(rows), f"{state}/base")
         if rebuild_reports:
-            base = join_small(read_base(spark, f"{state}/base"), newer.select(*FILE_KEY), FILE_KEY, "left_semi")
+            base = join_checked(read_base(spark, f"{state}/base"), newer.select(*FILE_KEY), FILE_KEY, "left_semi", fits)
             build_reports(spark, base, state)
             newer.select(*FILE_KEY).write.mode("append").parquet(_finished_path(state))
         newer.write.mode("append").parquet(_stored_path(state))
@@ -287,9 +324,12 @@ def refresh_ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ledger = read_ledger(spark, tables_dir)
     ranks = ranked_files(ledger).select(*FILE_KEY, "file_rank")
+    if spark.sparkContext.getCheckpointDir():
+        ranks = ranks.checkpoint()
+    fits = fits_broadcast(ranks)
     state = new_run_dir(spark, "ledger_state")
-    first = join_small(ledger, ranks.where(F.col("file_rank") == 1).select(*FILE_KEY), FILE_KEY, "left_semi")
-    rest = join_small(ledger, ranks.where(F.col("file_rank") > 1).select(*FILE_KEY), FILE_KEY, "left_semi")
+    first = join_checked(ledger, ranks.where(F.col("file_rank") == 1).select(*FILE_KEY), FILE_KEY, "left_semi", fits)
+    rest = join_checked(ledger, ranks.where(F.col("file_rank") > 1).select(*FILE_KEY), FILE_KEY, "left_semi", fits)
     refresh_ledger(spark, first, state)
     return refresh_ledger(spark, rest, state)
 
@@ -342,12 +382,15 @@ def summary_document(led: DataFrame, records_per_part: int = 1000) -> DataFrame:
         F.to_json(F.struct(F.col("company").alias("company"), "period", "rows", "source_file", "created_at")).alias("json"),
     )
     docs = [meta]
+    # Every section's size table has one row per company-year, so one check of the company-year count
+    # bounds them all.
+    fits = fits_broadcast(led.select(*SCOPE).distinct())
     for name in SUMMARY_SECTIONS:
         rep = LEDGER_REPORTS[name](led)
         fields = [c for c in rep.columns if c not in SCOPE]
         sizes = rep.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("_n"))
         parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(records_per_part)).cast("int"))
-        rec = join_small(rep, sizes, SCOPE, "inner").withColumn("part", F.pmod(F.xxhash64(*fields), parts).cast("int"))
+        rec = join_checked(rep, sizes, SCOPE, "inner", fits).withColumn("part", F.pmod(F.xxhash64(*fields), parts).cast("int"))
         docs.append(
             rec.groupBy(*SCOPE, "part")
             .agg(F.to_json(F.collect_list(F.struct(*fields))).alias("json"))
