@@ -31,6 +31,17 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str, fits: bool) ->
     return big.join(F.broadcast(small) if fits else small, on, how)
 
 
+def materialized(small: DataFrame) -> DataFrame:
+    """``small`` written once to the session's checkpoint folder when one is set (``spark.checkpoint.dir``),
+    so that its size check and the join read the stored rows instead of computing the aggregate twice.
+    Without a checkpoint folder the rows are computed for each use."""
+    if small.sparkSession.sparkContext.getCheckpointDir():
+        return small.checkpoint()
+    return small
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with a derived lookup table, broadcasting the lookup only when its size is checked."""
+    """Join ``big`` with a derived lookup table, broadcasting the lookup only when its size is checked.
+    The lookup is materialized first, so the scan that derives it runs once."""
+    small = materialized(small)
     return join_checked(big, small, on, how, fits_broadcast(small, max_rows))

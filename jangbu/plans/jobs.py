@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jangbu.functions.derive import with_ledger_columns
-from jangbu.functions.joins import fits_broadcast, join_checked
+from jangbu.functions.joins import fits_broadcast, join_checked, materialized
 from jangbu.operators import anomaly, cards, charts, evidence, patterns, pivots, traders
 from jangbu.sources.ledger import FILE_KEY, SCOPE, current_rows, latest_files, read_ledger
 from jangbu.sources.sinks import new_run_dir, storage_root
@@ -204,9 +204,7 @@ def build_reports(
     once; every report joins it to learn the file its company-year was built from. Up to ``parallel``
     report jobs run at the same time."""
     _dynamic_overwrite(spark)
-    files = base.select(*FILE_KEY).distinct()
-    if spark.sparkContext.getCheckpointDir():
-        files = files.checkpoint()
+    files = materialized(base.select(*FILE_KEY).distinct())
     fits = fits_broadcast(files)
 
     def write(name: str, op: Callable[[DataFrame], DataFrame]) -> None:
@@ -253,8 +251,7 @@ def report_counts(spark: SparkSession, out: str) -> DataFrame:
     if newest is None:
         keys = keys.limit(0)
     else:
-        if spark.sparkContext.getCheckpointDir():
-            newest = newest.checkpoint()
+        newest = materialized(newest)
         keys = join_checked(keys, newest, FILE_KEY, "left_semi", fits_broadcast(newest))
     return keys.groupBy(*SCOPE, "report").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(*SCOPE, "report", "rows")
 
@@ -323,9 +320,7 @@ def refresh_ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from jangbu.sources.ledger import ranked_files
 
     ledger = read_ledger(spark, tables_dir)
-    ranks = ranked_files(ledger).select(*FILE_KEY, "file_rank")
-    if spark.sparkContext.getCheckpointDir():
-        ranks = ranks.checkpoint()
+    ranks = materialized(ranked_files(ledger).select(*FILE_KEY, "file_rank"))
     fits = fits_broadcast(ranks)
     state = new_run_dir(spark, "ledger_state")
     first = join_checked(ledger, ranks.where(F.col("file_rank") == 1).select(*FILE_KEY), FILE_KEY, "left_semi", fits)

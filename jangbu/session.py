@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpointed lookup tables are removed once the plans that used them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming dedup state of every key seen lives on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
