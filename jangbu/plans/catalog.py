@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jangbu.operators import anomaly, approx, cards, charts, evidence, journal, patterns, pivots, quality, traders
+from jangbu.operators import anomaly, approx, cards, charts, evidence, journal, patterns, pivots, quality, traders, vat
 from jangbu.plans import jobs
 from jangbu.sources import ledger as ledger_files
 from jangbu.sources.ledger import current_ledger, read_ledger
@@ -269,6 +269,10 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.dashboard_kpis(current_ledger(spark, tables_dir))
 
 
+def trader_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomaly.trader_duplicates(current_ledger(spark, tables_dir))
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
@@ -305,6 +309,10 @@ def card_unreflected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journal.card_unreflected(_t(spark, tables_dir, CARD_SLIPS))
 
 
+def vat_return_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vat.vat_return_summary(_t(spark, tables_dir, VAT_SLIPS))
+
+
 def attach_vat_slips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journal.attach_vat_slips(_t(spark, tables_dir, JOURNAL_LINES), _t(spark, tables_dir, VAT_SLIPS))
 
@@ -455,6 +463,8 @@ CATALOG = {
     "company_profile": (company_profile, journal.COMPANY_PROFILE_SQL),
     "card_unreflected": (card_unreflected, journal.CARD_UNREFLECTED_SQL),
     "attach_vat_slips": (attach_vat_slips, journal.ATTACH_VAT_SLIPS_SQL),
+    "vat_return_summary": (vat_return_summary, vat.VAT_RETURN_SUMMARY_SQL),
+    "trader_duplicates": (trader_duplicates, anomaly.TRADER_DUPLICATES_SQL),
     "journal_balance_check": (journal_balance_check, journal.JOURNAL_BALANCE_CHECK_SQL),
     "trader_evidence_months": (trader_evidence_months, journal.TRADER_EVIDENCE_MONTHS_SQL),
     "build_merged_ledger": (build_merged_ledger, None),
