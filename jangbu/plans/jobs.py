@@ -25,7 +25,7 @@ from jangbu.functions.derive import with_ledger_columns
 from jangbu.functions.joins import fits_broadcast, join_checked, materialized
 from jangbu.operators import anomaly, cards, charts, evidence, patterns, pivots, traders
 from jangbu.sources.ledger import FILE_KEY, SCOPE, current_rows, latest_files, read_ledger
-from jangbu.sources.sinks import new_run_dir, storage_root
+from jangbu.sources.sinks import clustered, new_run_dir, storage_root
 
 # Columns of the base table as reports read it.
 BASE_COLUMNS = [
@@ -113,7 +113,7 @@ def current_base(ledger: DataFrame) -> DataFrame:
 def write_base(current: DataFrame, base_path: str) -> None:
     """Write current ledger rows to the base table, replacing only the company-year partitions present."""
     _dynamic_overwrite(current.sparkSession)
-    current.write.mode("overwrite").partitionBy(*SCOPE).parquet(base_path)
+    clustered(current, SCOPE).write.mode("overwrite").partitionBy(*SCOPE).parquet(base_path)
 
 
 def load_current_ledger_into(spark: SparkSession, tables_dir: str, base_path: str) -> tuple[DataFrame, int]:
@@ -209,7 +209,7 @@ def build_reports(
 
     def write(name: str, op: Callable[[DataFrame], DataFrame]) -> None:
         with_file = join_checked(op(base), files, SCOPE, "inner", fits)
-        with_file.write.mode("overwrite").partitionBy(*FILE_KEY).parquet(f"{out}/reports/{name}")
+        clustered(with_file, FILE_KEY).write.mode("overwrite").partitionBy(*FILE_KEY).parquet(f"{out}/reports/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         pending = [pool.submit(write, name, op) for name, op in (reports or LEDGER_REPORTS).items()]

@@ -28,10 +28,21 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{storage_root(spark)}/jangbu/{kind}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` rebalanced on ``columns`` before a write partitioned by them.
+
+    Without it every task writes one file into every partition folder whose rows it holds, and rows of one
+    company-year come out of an aggregate spread over all shuffle partitions: the file count grows as
+    tasks x folders. A rebalance sends each folder's rows to one task, while adaptive execution still splits
+    a very large folder (one dominant company) into several tasks of the advisory size and merges small ones.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return the table read back (cuts the lineage)."""
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
