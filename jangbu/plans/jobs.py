@@ -25,7 +25,7 @@ from jangbu.functions.derive import with_ledger_columns
 from jangbu.functions.joins import fits_broadcast, join_checked, materialized
 from jangbu.operators import anomaly, cards, charts, evidence, patterns, pivots, traders
 from jangbu.sources.ledger import FILE_KEY, SCOPE, current_rows, latest_files, read_ledger
-from jangbu.sources.sinks import clustered, new_run_dir, storage_root
+from jangbu.sources.sinks import clustered, input_state_dir, new_run_dir
 
 # Columns of the base table as reports read it.
 BASE_COLUMNS = [
@@ -257,8 +257,9 @@ def report_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def ledger_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reports job over ``tables_dir`` with its state under the session's storage root."""
-    return ledger_reports_job_into(spark, tables_dir, f"{storage_root(spark)}/jangbu/reports_job")
+    """The reports job over ``tables_dir`` with its state in a folder of that input under the session's
+    storage root, so a rerun over the same tables resumes and other inputs keep their own state."""
+    return ledger_reports_job_into(spark, tables_dir, input_state_dir(spark, "reports_job", tables_dir))
 
 
 # --- refresh when newer files arrive ----------------------------------------------------------------

@@ -7,6 +7,7 @@ scratch or quarantine output takes a fresh folder.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -39,6 +40,14 @@ def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
+def input_state_dir(spark: SparkSession, kind: str, source: str) -> str:
+    """The state folder of a resumable job over the input ``source``: <root>/jangbu/<kind>/<key>, where the
+    key is derived from the input path. Reruns over the same input find their earlier state; jobs over
+    different inputs never share records, even when company and file names repeat between them."""
+    key = hashlib.sha256(source.rstrip("/").encode("utf-8")).hexdigest()[:20]
+    return f"{storage_root(spark)}/jangbu/{kind}/{key}"
+
+
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return the table read back (cuts the lineage)."""
     writer = df.write.mode("errorifexists")

@@ -14,6 +14,7 @@ from jangbu import schema as S
 from jangbu.operators import journal
 from jangbu.plans import jobs
 from jangbu.sources.ledger import FILE_KEY, SCOPE, current_ledger, latest_files, ranked_files, read_ledger
+from jangbu.sources.sinks import input_state_dir
 from jangbu.sources.tables import CARD_SLIPS, JOURNAL_LINES, read_table
 
 
@@ -50,6 +51,17 @@ def test_reports_job_rerun_and_resume(spark, data_root, scratch_dir, folder):
     assert _counts(jobs.ledger_reports_job_into(spark, tables, stopped)) == want
 
 
+def test_reports_job_keeps_state_per_input(spark, data_root):
+    # Two inputs whose company and file names overlap: each run reports its own input's rows, not the
+    # records the other input left in the session's storage.
+    first = os.path.join(data_root, "sf0.001")
+    second = os.path.join(data_root, "odd")
+    assert input_state_dir(spark, "reports_job", first) != input_state_dir(spark, "reports_job", second)
+    jobs.ledger_reports_job(spark, first).count()
+    assert _counts(jobs.ledger_reports_job(spark, second)) == _expected_counts(spark, second)
+    assert _counts(jobs.ledger_reports_job(spark, first)) == _expected_counts(spark, first)
+
+
 def test_summary_document_parts_reassemble_reports(spark, data_root):
     tables = os.path.join(data_root, "odd")
     led = current_ledger(spark, tables)
