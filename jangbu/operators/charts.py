@@ -191,8 +191,10 @@ def trader_pareto(led: DataFrame, n: int = 20) -> DataFrame:
     agg = led.where(_class_is(S.CLASS_EXPENSE)).groupBy(*SCOPE, trader_chart().alias("trader")).agg(
         sum0("net_amount").alias("amount")
     )
-    agg = agg.withColumn("_all", F.sum("amount").over(Window.partitionBy(*SCOPE)))
-    top = _top(agg, SCOPE, "amount", "trader", n)
+    # The total of all traders is an aggregate and the ranking keeps only the top n (a partial top-n before
+    # the shuffle), so the running sum runs over at most n rows per company-year.
+    totals = agg.groupBy(*SCOPE).agg(F.sum("amount").alias("_all"))
+    top = _top(agg, SCOPE, "amount", "trader", n).join(totals, SCOPE)
     running = F.sum("amount").over(Window.partitionBy(*SCOPE).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0))
     return top.select(*SCOPE, "rank", "trader", "amount", pct(running, F.col("_all")).alias("cumulative_pct"))
 
