@@ -322,6 +322,67 @@ def journal_balance_check(journal: DataFrame) -> DataFrame:
     return slips.where((F.col("debit") != F.col("credit")) | (F.col("repeated_lines") > 0))
 
 
+def account_movements(journal: DataFrame) -> DataFrame:
+    """Trial balance of the year's movements: per company, fiscal year and account, the debit and credit
+    totals of every posting, the net debit (debit - credit), the part of that net booked by closing
+    transfers (evidence 7, 27), and the number of lines and slips.
+
+    All postings count, closing transfers and lines posted twice included, since a trial balance lists the
+    book as it stands (``journal_balance_check`` reports the repeats). ``statement`` comes from the account
+    group alone (BS for groups 1 and 3-13, PL for 14-21): inventory stays a balance-sheet account here. The
+    tables carry no opening balances, so the closing balance of a balance-sheet account is its opening
+    balance plus ``net_debit``.
+
+    Lines are first summed per slip and account (a high-cardinality key that spreads evenly), then per
+    account; both aggregates combine map-side, so one very large company never lands whole in one task.
+    Both carry numbers only, so they run as hash aggregates; the account name (the greatest one booked) is
+    picked from the distinct (account, name) pairs, a table about as small as the result, so no step sorts
+    the journal lines.
+    """
+    year = fiscal_year_of("da_date").alias("fiscal_year")
+    debit = F.coalesce(F.col(DEBIT), F.lit(0))
+    credit = F.coalesce(F.col(CREDIT), F.lit(0))
+    closing = F.coalesce(F.col("no_exter2").isin(S.JOURNAL_DROP_EVIDENCE), F.lit(False))
+    per_slip = journal.groupBy("company", year, "cd_acctit", "da_date", "no_acct").agg(
+        F.max("key_gr").alias("_group"),
+        F.sum(debit).alias("_debit"),
+        F.sum(credit).alias("_credit"),
+        F.sum(F.when(closing, debit - credit).otherwise(F.lit(0))).alias("_closing"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+    accounts = per_slip.groupBy("company", "fiscal_year", "cd_acctit").agg(
+        F.max("_group").alias("key_gr"),
+        F.sum("_debit").cast("bigint").alias("debit"),
+        F.sum("_credit").cast("bigint").alias("credit"),
+        F.sum("_closing").cast("bigint").alias("closing_net"),
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).cast("bigint").alias("slips"),
+    )
+    names = (
+        journal.select("company", year, "cd_acctit", "nm_acctit")
+        .where(F.col("nm_acctit").isNotNull())
+        .distinct()
+        .withColumn(
+            "_r",
+            F.row_number().over(Window.partitionBy("company", "fiscal_year", "cd_acctit").orderBy(F.col("nm_acctit").desc())),
+        )
+        .where(F.col("_r") == 1)
+        .select(*[F.col(k).alias(f"_n_{k}") for k in ("company", "fiscal_year", "cd_acctit")], "nm_acctit")
+    )
+    kg = F.col("key_gr")
+    statement = (
+        F.when(kg.isin([g for g, _, _ in S.KEY_GROUP_CLASSES]), F.lit("PL"))
+        .when(kg.isin(S.BALANCE_SHEET_GROUPS), F.lit("BS"))
+    )
+    keys = ["company", "fiscal_year", "cd_acctit"]
+    # Null-safe equality: a missing year or account code is a group of its own on both sides.
+    on = [F.col(k).eqNullSafe(F.col(f"_n_{k}")) for k in keys]
+    return accounts.join(names, on, "left").select(
+        *keys, "nm_acctit", "key_gr", statement.alias("statement"),
+        "debit", "credit", (F.col("debit") - F.col("credit")).alias("net_debit"), "closing_net", "lines", "slips",
+    )
+
+
 def trader_evidence_months(journal: DataFrame, vat_slips: DataFrame) -> DataFrame:
     """Cleaned journal amounts by class, account, trader, remark, evidence, slip kind, VAT type and cluster,
     per month with lines, and the group's total over the months."""
@@ -552,3 +613,18 @@ select *, sum(amount) over (partition by company, fiscal_year, pl_class, cd_acct
                             ty_mth2, cluster) as total
 from a
 """
+
+# Trial balance of movements per company, year and account, in DuckDB SQL.
+ACCOUNT_MOVEMENTS_SQL = """
+with t as (
+  select company, cast(substr(da_date, 1, 4) as int) as fiscal_year, cd_acctit,
+    max(nm_acctit) as nm_acctit, max(key_gr) as key_gr,
+    sum(coalesce(mn_bungae1, 0)) as debit, sum(coalesce(mn_bungae2, 0)) as credit,
+    sum(case when no_exter2 in (7, 27) then coalesce(mn_bungae1, 0) - coalesce(mn_bungae2, 0) else 0 end) as closing_net,
+    count(*) as lines, count(distinct (da_date, no_acct)) as slips
+  from journal_lines group by all)
+select company, fiscal_year, cd_acctit, nm_acctit, key_gr,
+  case when key_gr between 14 and 21 then 'PL' when key_gr = 1 or key_gr between 3 and 13 then 'BS' end as statement,
+  debit, credit, debit - credit as net_debit, closing_net, lines, slips
+from t
+"""

@@ -297,6 +297,10 @@ def slip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journal.slip_count(_t(spark, tables_dir, JOURNAL_LINES))
 
 
+def account_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journal.account_movements(_t(spark, tables_dir, JOURNAL_LINES))
+
+
 def company_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journal.company_type(_t(spark, tables_dir, JOURNAL_LINES))
 
@@ -459,6 +463,7 @@ CATALOG = {
     "income_verification": (income_verification, journal.INCOME_VERIFICATION_SQL),
     "inventory_check": (inventory_check, journal.INVENTORY_CHECK_SQL),
     "slip_count": (slip_count, journal.SLIP_COUNT_SQL),
+    "account_movements": (account_movements, journal.ACCOUNT_MOVEMENTS_SQL),
     "company_type": (company_type, journal.COMPANY_TYPE_SQL),
     "company_profile": (company_profile, journal.COMPANY_PROFILE_SQL),
     "card_unreflected": (card_unreflected, journal.CARD_UNREFLECTED_SQL),
