@@ -244,10 +244,17 @@ def report_counts(spark: SparkSession, out: str) -> DataFrame:
     The key columns of all report tables (partition values only, so no data column is read) are unioned and
     counted in one aggregate, so the count is one shuffle however many reports there are."""
     newest = newest_finished(spark, out)
-    keys = None
-    for name in LEDGER_REPORTS:
-        part = spark.read.parquet(f"{out}/reports/{name}").select(*FILE_KEY, F.lit(name).alias("report"))
-        keys = part if keys is None else keys.unionByName(part)
+
+    def keys_of(name: str) -> DataFrame:
+        return spark.read.parquet(f"{out}/reports/{name}").select(*FILE_KEY, F.lit(name).alias("report"))
+
+    # Opening a table lists its partition folders on the driver; the listings are independent, so they run
+    # side by side rather than one after another.
+    with ThreadPoolExecutor(max_workers=PARALLEL_REPORT_WRITES) as pool:
+        parts = list(pool.map(keys_of, LEDGER_REPORTS))
+    keys = parts[0]
+    for part in parts[1:]:
+        keys = keys.unionByName(part)
     if newest is None:
         keys = keys.limit(0)
     else:
