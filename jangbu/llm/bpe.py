@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding by replaying the merges over many words at once.
 
-A task takes its documents in blocks. The distinct words of a block form one long array of tokens, with an inverted
+A task takes its documents in blocks. The new words of a block form one long array of tokens, with an inverted
 index from merge rank to the places of the pairs that it joins. The ranks are applied in order, each to all its places
 in one step; a merge then changes only the pairs with its two neighbours, which are put under their own ranks. Each
 word of a document is then looked up. Blocks have a bounded size, so memory doesn't depend on the size of a partition,
@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+import itertools
 import os
 from collections.abc import Callable, Iterator
 
@@ -24,13 +25,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jangbu.llm.batches import small_batches
 from jangbu.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the rank file.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Characters of text whose words are encoded together.
-BLOCK_CHARS = 24_000_000
+# Characters of text whose new words are encoded together, and words that a worker keeps before it starts anew.
+BLOCK_CHARS = 6_000_000
+MOST_WORDS = 500_000
 NO_RANK = np.int32(2**31 - 1)
 
 
@@ -200,17 +203,30 @@ class Numbers(dict):
         return number
 
 
-def encode_texts(texts: list[str], replay: MergeReplay) -> Iterator[np.ndarray]:
-    """Token ids of each text; the words of all texts are encoded together."""
-    split, number = regex.compile(WORDS).findall, Numbers()
-    rows = [np.fromiter(map(number.__getitem__, split(text)), dtype=np.int32) for text in texts]
-    ids, counts = replay.encode([w.encode() for w in number])
-    starts = np.cumsum(counts) - counts
-    for row in rows:
-        n = counts[row]
-        total = int(n.sum())
-        # Place of each id: its word's start, plus its place in the word.
-        yield ids[np.repeat(starts[row] - (np.cumsum(n) - n), n) + np.arange(total)]
+class Encoder:
+    """Encodes texts and keeps the ids of the words met so far for the next ones."""
+
+    def __init__(self, replay: MergeReplay):
+        self.replay, self.split = replay, regex.compile(WORDS).findall
+        self.forget()
+
+    def forget(self) -> None:
+        self.number, self.ids, self.counts = Numbers(), np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text; the new words of all texts are encoded together."""
+        if len(self.number) > MOST_WORDS:
+            self.forget()
+        rows = [np.fromiter(map(self.number.__getitem__, self.split(text)), dtype=np.int32) for text in texts]
+        new = [word.encode() for word in itertools.islice(self.number, len(self.counts), None)]
+        ids, counts = self.replay.encode(new)
+        self.ids = ids = np.concatenate((self.ids, ids))
+        self.counts = counts = np.concatenate((self.counts, counts.astype(np.int32)))
+        starts = np.cumsum(counts) - counts
+        for row in rows:
+            n = counts[row]
+            # Place of each id: its word's start, plus its place in the word.
+            yield ids[np.repeat(starts[row] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))]
 
 
 def with_tokens(
@@ -221,13 +237,14 @@ def with_tokens(
 
     The rank file (about a megabyte, whatever the corpus) is read once where the job is started and sent along.
     """
+    small_batches(docs.sparkSession)
     with open(rank_file, "rb") as lines:
         ranks = docs.sparkSession.sparkContext.broadcast(lines.read())
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        replay = replay_for(ranks.value)
+        encoder = Encoder(replay_for(ranks.value))
         for block in blocks(frames, text):
-            yield from handle(block, encode_texts(block[text].tolist(), replay), replay)
+            yield from handle(block, encoder.encode(block[text].tolist()), encoder.replay)
 
     return docs.mapInPandas(run, schema)
 

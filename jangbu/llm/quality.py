@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jangbu.llm.batches import small_batches
 from jangbu.llm.labelled import held_out, sample
 from jangbu.sources.tables import read_table
 
@@ -135,6 +136,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     share = labels.where(~held_out()).where("quality in (0, 1)").agg(F.avg("quality")).first()[0]
     model = fit(*sample(docs, labels, "quality"), share)
+    small_batches(spark)
     return docs.select("doc_id", held_out().alias("held_out"), scores(model, "text").alias("score")).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int")
     )

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jangbu.functions.joins import materialized
+from jangbu.llm.batches import small_batches
 from jangbu.llm.links import compare_blocks, connected
 from jangbu.sources.tables import read_table
 
@@ -62,6 +63,7 @@ def fingerprints(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
+    small_batches(docs.sparkSession)
     return docs.withColumn("_fingerprint", of(F.encode(F.coalesce(text, F.lit("")), "UTF-8")))
 
 

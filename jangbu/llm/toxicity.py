@@ -2,7 +2,7 @@
 
 A word's input is the sum of a vector of its own and those of its character sequences (with marked word ends), so unseen
 forms of a known stem are recognised. Two gated recurrent layers read a window of words in both directions; attention
-weights pool their states into one score. All windows of a text, each overlapping the next by half, are scored, and the
+weights pool their states into one score. All windows of a text, each overlapping the next by a quarter, are scored, and the
 highest one decides, so a single insult in a long text is found.
 
 The labels tell whether a text is toxic, not where. Fitting takes the word of each toxic text whose form or stem is most
@@ -27,16 +27,17 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jangbu.llm.batches import small_batches
 from jangbu.llm.labelled import held_out, sample
 from jangbu.sources.tables import read_table
 
-WINDOW = 24
-STRIDE = WINDOW // 2
+WINDOW = 32
+STRIDE = 24
 WORD_ROWS, GRAM_ROWS = 1 << 14, 1 << 16
 GRAM_BYTES = 5
 SIZE, STATES = 12, 8
 # Windows that run through the network together, and words of text whose inputs are made together.
-BATCH = 4096
+BATCH = 512
 BLOCK_WORDS = 400_000
 # Words whose inputs a worker keeps for the next texts; beyond that it starts anew.
 MOST_WORDS = 400_000
@@ -112,7 +113,7 @@ class Network:
 
     def forget(self) -> None:
         """Drop the inputs of the words met so far; they depend on the parameters."""
-        self.number, self.known = Numbers(), self.gates(np.zeros((1, SIZE), np.float32))
+        self.number, self.known, self.filled = Numbers(), self.gates(np.zeros((1, SIZE), np.float32)), 1
 
     def vectors(self, own: np.ndarray, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Input of each word, after a row of zeros for the blank."""
@@ -191,9 +192,12 @@ class Network:
         for text in texts:
             found = words_of(text)
             rows.append(windows_of(np.fromiter(map(number.__getitem__, found), dtype=np.int32, count=len(found))))
-        new = list(itertools.islice(number, self.known.shape[1] - 1, None))
+        new = list(itertools.islice(number, self.filled - 1, None))
         if new:
-            self.known = np.concatenate((self.known, self.gates(self.vectors(*inputs_of(new))[1:])), axis=1)
+            if len(number) >= self.known.shape[1]:  # room for twice as many, so that few words are copied
+                self.known = np.concatenate((self.known, np.zeros((2, len(number) + 1, 3 * STATES), np.float32)), axis=1)
+            self.known[:, self.filled : len(number) + 1] = self.gates(self.vectors(*inputs_of(new))[1:])
+            self.filled = len(number) + 1
         windows = np.concatenate(rows)
         scores = np.concatenate([self.run(self.known, windows[i : i + BATCH])[0] for i in range(0, len(windows), BATCH)])
         ends = np.cumsum([len(r) for r in rows])
@@ -216,8 +220,8 @@ class Network:
 
 def windows_of(numbers: np.ndarray) -> np.ndarray:
     """All windows of a text's words; the last one is filled up with blanks."""
-    count = max(1, -(-(len(numbers) - STRIDE) // STRIDE))
-    padded = np.zeros((count + 1) * STRIDE, dtype=np.int32)
+    count = max(1, -(-(len(numbers) - WINDOW + STRIDE) // STRIDE))
+    padded = np.zeros((count - 1) * STRIDE + WINDOW, dtype=np.int32)
     padded[: len(numbers)] = numbers
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STRIDE]
 
@@ -307,6 +311,7 @@ def fit(texts: list[str], labels: list[int], toxic_share: float | None = None) -
 
 def scores(net: Network, text: str | Column, spark: SparkSession) -> Column:
     """Probability of each text. The network (a few megabytes, whatever the corpus) is sent to each executor once."""
+    small_batches(spark)
     state = spark.sparkContext.broadcast(pickle.dumps(net))
 
     @F.pandas_udf("double")
