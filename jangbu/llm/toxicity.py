@@ -42,10 +42,10 @@ BLOCK_WORDS = 400_000
 # Words whose inputs a worker keeps for the next texts; beyond that it starts anew.
 MOST_WORDS = 400_000
 # Steps of a fit, whatever the number of texts, and their size.
-STEPS, ROUNDS, EXAMPLES, RATE = 240, 4, 256, 0.01
+STEPS, ROUNDS, EXAMPLES, RATE = 120, 3, 192, 0.015
 LEAST_TEXTS = 4
 # Most texts of each label value that a fit uses, and their most characters.
-FIT_ROWS, FIT_CHARS = 1000, 8000
+FIT_ROWS, FIT_CHARS = 600, 5000
 SEED = 9
 THRESHOLD = 0.5
 WORD = regex.compile(r"\w+")
