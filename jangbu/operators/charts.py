@@ -342,9 +342,9 @@ def weekend_split(led: DataFrame) -> DataFrame:
 
 
 def weekday_counts(led: DataFrame) -> DataFrame:
-    """Seven rows per company-year, Monday..Sunday: lines on that weekday (valid dates), null when none."""
-    valid = led.where(F.col("acct_dt").isNotNull())
-    agg = valid.groupBy(*SCOPE).agg(*[count_if(F.col("weekday") == F.lit(d)).alias(f"d{d}") for d in range(7)])
+    """Seven rows per company-year, Monday..Sunday: lines on that weekday (valid dates), null when none.
+    A company-year without a valid date has its seven rows too."""
+    agg = led.groupBy(*SCOPE).agg(*[count_if(F.col("weekday") == F.lit(d)).alias(f"d{d}") for d in range(7)])
     rows = F.array(
         *[
             F.struct(F.lit(d).alias("weekday"), F.lit(name).alias("weekday_name"), F.nullif(F.col(f"d{d}"), F.lit(0)).alias("lines"))
@@ -616,7 +616,7 @@ left join d on d.company = p.company and d.fiscal_year = p.fiscal_year and d.day
 """
 
 WEEKDAY_COUNTS_SQL = CURRENT_LEDGER_SQL + """,
-pairs as (select distinct company, fiscal_year from cur where acct_dt is not null),
+pairs as (select distinct company, fiscal_year from cur),
 d as (select company, fiscal_year, weekday, count(*) as lines from cur where acct_dt is not null group by all)
 select p.company, p.fiscal_year, w.weekday, w.weekday_name, d.lines
 from pairs p cross join (values (0, '월'), (1, '화'), (2, '수'), (3, '목'), (4, '금'), (5, '토'), (6, '일')) w(weekday, weekday_name)

@@ -21,6 +21,8 @@ from jangbu.operators.journal import SLIP_KEY, fiscal_year_of, month_of
 
 # ty_mth of the register: 1 = sale, 2 = purchase.
 SALE, PURCHASE = 1, 2
+# ty_mth2 of purchases whose VAT is never deductible.
+NONDEDUCTIBLE_TYPE = 54
 
 VAT_RETURN_COLUMNS = [
     "company", "fiscal_year", "quarter", "slips",
@@ -33,7 +35,7 @@ VAT_RETURN_COLUMNS = [
 
 def first_export_per_slip(vat_slips: DataFrame) -> DataFrame:
     """One row per slip key with the fields of its lowest ``sq_vat`` (the first export of the slip)."""
-    fields = ["ty_mth", "mn_mnam", "mn_vat", "no_ntsappr", "cd_notdedct"]
+    fields = ["ty_mth", "ty_mth2", "mn_mnam", "mn_vat", "no_ntsappr", "cd_notdedct"]
     first = vat_slips.groupBy(*SLIP_KEY).agg(F.min_by(F.struct(*fields), F.col("sq_vat")).alias("_s"))
     return first.select(*SLIP_KEY, *[F.col(f"_s.{f}").alias(f) for f in fields])
 
@@ -47,11 +49,11 @@ def vat_return_summary(vat_slips: DataFrame) -> DataFrame:
         "company",
         fiscal_year_of("da_date").alias("fiscal_year"),
         F.when(month.between(1, 12), ((month - F.lit(1)) / F.lit(3)).cast("int") + F.lit(1)).alias("quarter"),
-        "ty_mth", "mn_mnam", "mn_vat", "no_ntsappr", "cd_notdedct",
+        "ty_mth", "ty_mth2", "mn_mnam", "mn_vat", "no_ntsappr", "cd_notdedct",
     )
     sale = F.coalesce(F.col("ty_mth") == F.lit(SALE), F.lit(False))
     purchase = F.coalesce(F.col("ty_mth") == F.lit(PURCHASE), F.lit(False))
-    nondeduct = purchase & ~is_blank("cd_notdedct")
+    nondeduct = purchase & (~is_blank("cd_notdedct") | F.coalesce(F.col("ty_mth2") == F.lit(NONDEDUCTIBLE_TYPE), F.lit(False)))
     out = slips.groupBy("company", "fiscal_year", "quarter").agg(
         F.count(F.lit(1)).cast("bigint").alias("slips"),
         count_if(sale).alias("sales_slips"),
@@ -74,14 +76,14 @@ def vat_return_summary(vat_slips: DataFrame) -> DataFrame:
 VAT_RETURN_SUMMARY_SQL = r"""
 with s as (
   select company, da_date, no_acct,
-         arg_min((ty_mth, mn_mnam, mn_vat, no_ntsappr, cd_notdedct), sq_vat) as f
+         arg_min((ty_mth, mn_mnam, mn_vat, no_ntsappr, cd_notdedct, ty_mth2), sq_vat) as f
   from vat_slips group by company, da_date, no_acct
 ), t as (
   select company,
          try_cast(substr(da_date, 1, 4) as int) as fiscal_year,
          try_cast(substr(da_date, 5, 2) as int) as m,
          f[1] as ty_mth, f[2] as mn_mnam, f[3] as mn_vat, f[4] as no_ntsappr, f[5] as cd_notdedct,
-         coalesce(f[1] = 2, false) and f[5] is not null and trim(f[5]) <> '' as nd
+         coalesce(f[1] = 2, false) and (coalesce(trim(f[5]), '') <> '' or coalesce(f[6] = 54, false)) as nd
   from s
 ), q as (
   select company, fiscal_year,

@@ -4,13 +4,15 @@ refresh company-years when newer export files arrive, and the run records (meta,
 Storage layout under a job folder ``out``:
 
 - ``out/base``: current ledger lines with derived columns, Parquet partitioned by company, fiscal_year.
-- ``out/reports/<name>``: one table per report, partitioned by company, fiscal_year and the source file.
+- ``out/reports/<name>``: one table per report, partitioned by company and fiscal_year, with the source file.
 - ``out/_finished``: append-only record of (company, fiscal_year, file_name) whose reports are complete.
 
-Reports of a company-year are written into the partition of the file they were built from, so a rebuild
-for a newer file never has to touch the rows of an older one; readers pick the partition named in the
-record. Rebuilding the same file replaces exactly its own partition (dynamic partition overwrite), which
-makes a rerun after a stop idempotent.
+A rebuild replaces a company-year's rows in each report, so a rerun after a stop is idempotent. Where a newer
+file leaves a report empty there is nothing to replace the old rows with; readers take only rows of the file
+named in the record.
+
+All reads state their columns: else a company named ``00123`` would come back as the number 123, and a report
+without any row could not be read.
 """
 
 from __future__ import annotations
@@ -20,11 +22,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jangbu.functions.derive import with_ledger_columns
 from jangbu.functions.joins import fits_broadcast, join_checked, materialized
 from jangbu.operators import anomaly, cards, charts, evidence, patterns, pivots, traders
-from jangbu.sources.ledger import FILE_KEY, SCOPE, current_rows, latest_files, read_ledger
+from jangbu.sources.ledger import FILE_KEY, LEDGER_SCHEMA, SCOPE, current_rows, latest_files, read_ledger
 from jangbu.sources.sinks import clustered, input_state_dir, new_run_dir
 
 # Columns of the base table as reports read it.
@@ -98,8 +101,10 @@ SUMMARY_SECTIONS = [
 ]
 
 
-def _dynamic_overwrite(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def _replace_company_years(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to a table partitioned by company and fiscal year, replacing just the partitions they have."""
+    writer = clustered(rows, SCOPE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*SCOPE).parquet(path)
 
 
 # --- base table ------------------------------------------------------------------------------------
@@ -112,8 +117,7 @@ def current_base(ledger: DataFrame) -> DataFrame:
 
 def write_base(current: DataFrame, base_path: str) -> None:
     """Write current ledger rows to the base table, replacing only the company-year partitions present."""
-    _dynamic_overwrite(current.sparkSession)
-    clustered(current, SCOPE).write.mode("overwrite").partitionBy(*SCOPE).parquet(base_path)
+    _replace_company_years(current, base_path)
 
 
 def load_current_ledger_into(spark: SparkSession, tables_dir: str, base_path: str) -> tuple[DataFrame, int]:
@@ -129,9 +133,13 @@ def load_current_ledger_into(spark: SparkSession, tables_dir: str, base_path: st
     return read_base(spark, base_path), n_rejected
 
 
+def _base_schema(spark: SparkSession) -> T.StructType:
+    return with_ledger_columns(spark.createDataFrame([], LEDGER_SCHEMA)).schema
+
+
 def read_base(spark: SparkSession, base_path: str) -> DataFrame:
     """The stored base table: all ledger columns plus the derived report columns."""
-    return spark.read.parquet(base_path)
+    return spark.read.schema(_base_schema(spark)).parquet(base_path)
 
 
 def load_current_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +183,8 @@ def current_report_rows(spark: SparkSession, out: str, name: str, newest: DataFr
 
     ``newest`` (from ``newest_finished``) and its checked size ``fits`` can be passed in when several
     reports are read at once."""
-    table = spark.read.parquet(f"{out}/reports/{name}")
+    empty = spark.createDataFrame([], _base_schema(spark))
+    table = spark.read.schema(LEDGER_REPORTS[name](empty).schema.add("file_name", "string")).parquet(f"{out}/reports/{name}")
     if newest is None:
         newest = newest_finished(spark, out)
     if newest is None:
@@ -198,18 +207,17 @@ def build_reports(
     parallel: int = PARALLEL_REPORT_WRITES,
 ) -> None:
     """Build every report over ``base`` (current rows of the company-years to (re)build) and write each
-    into ``out/reports/<name>``, replacing only the (company, fiscal_year, file_name) partitions built.
+    into ``out/reports/<name>``, replacing only the company-years built.
 
     The (company, fiscal_year, file_name) list is written once to the checkpoint folder and its size checked
     once; every report joins it to learn the file its company-year was built from. Up to ``parallel``
     report jobs run at the same time."""
-    _dynamic_overwrite(spark)
     files = materialized(base.select(*FILE_KEY).distinct())
     fits = fits_broadcast(files)
 
     def write(name: str, op: Callable[[DataFrame], DataFrame]) -> None:
         with_file = join_checked(op(base), files, SCOPE, "inner", fits)
-        clustered(with_file, FILE_KEY).write.mode("overwrite").partitionBy(*FILE_KEY).parquet(f"{out}/reports/{name}")
+        _replace_company_years(with_file, f"{out}/reports/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         pending = [pool.submit(write, name, op) for name, op in (reports or LEDGER_REPORTS).items()]
@@ -241,12 +249,13 @@ def ledger_reports_job_into(spark: SparkSession, tables_dir: str, out: str) -> D
 def report_counts(spark: SparkSession, out: str) -> DataFrame:
     """(company, fiscal_year, report, rows) for every finished company-year and report with rows.
 
-    The key columns of all report tables (partition values only, so no data column is read) are unioned and
+    The key columns of all report tables (no other column is read) are unioned and
     counted in one aggregate, so the count is one shuffle however many reports there are."""
     newest = newest_finished(spark, out)
 
     def keys_of(name: str) -> DataFrame:
-        return spark.read.parquet(f"{out}/reports/{name}").select(*FILE_KEY, F.lit(name).alias("report"))
+        keys = spark.read.schema("company string, fiscal_year int, file_name string").parquet(f"{out}/reports/{name}")
+        return keys.select(*FILE_KEY, F.lit(name).alias("report"))
 
     # Opening a table lists its partition folders on the driver; the listings are independent, so they run
     # side by side rather than one after another.
@@ -298,6 +307,7 @@ def refresh_ledger(spark: SparkSession, batch: DataFrame, state: str, rebuild_re
     """
     from jangbu.sources.ledger import export_files
 
+    batch = batch.where("company is not null and file_name is not null and row_no is not null")
     files = export_files(batch)
     w = Window.partitionBy(*SCOPE).orderBy(F.col("stamp").desc(), F.coalesce(F.col("version"), F.lit(-1)).desc(), F.col("file_name").desc())
     incoming = files.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(

@@ -60,8 +60,9 @@ def _typed(text, name: str):
         return text
     if isinstance(kind, T.TimestampType):
         return F.coalesce(
-            F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")),
-            F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
+            # The exports' times are UTC, whatever the session's time zone.
+            F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")),
+            F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd'T'HH:mm:ss Z")),
             F.try_to_timestamp(text, F.lit("yyyyMMddHHmmss")),
         )
     if isinstance(kind, (T.IntegerType, T.LongType)):
@@ -96,8 +97,9 @@ def read_exports(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def land_exports(spark: SparkSession, paths: str | list[str], out: str) -> DataFrame:
-    """Read the export files once and write them as the Parquet ledger table ``out`` (partitioned by
-    company and fiscal year, replacing only the partitions present). Returns the table as stored."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    read_exports(spark, paths).write.mode("overwrite").partitionBy("company", "fiscal_year").parquet(out)
+    """Read the export files once and write them as the Parquet ledger table ``out``. Each file is a partition
+    of its own, so landing one again replaces just its lines, and earlier and later versions of a company-year
+    stay whatever order they come in. Returns the table as stored."""
+    lines = read_exports(spark, paths).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    lines.partitionBy("company", "fiscal_year", "file_name").parquet(out)
     return spark.read.schema(LEDGER_SCHEMA).parquet(out).select(*LEDGER_SCHEMA.fieldNames())

@@ -77,7 +77,7 @@ def export_files(ledger: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
         .withColumn("stamp", file_stamp())
         .withColumn("version", file_version())
-        .withColumn("made_at", F.try_to_timestamp(F.nullif(F.col("stamp"), F.lit("")), F.lit("yyyyMMdd_HHmmss")))
+        .withColumn("made_at", F.try_to_timestamp(F.concat("stamp", F.lit(" +0000")), F.lit("yyyyMMdd_HHmmss Z")))
     )
 
 

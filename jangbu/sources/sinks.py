@@ -1,7 +1,6 @@
 """Where jobs write: folders under the session's shared storage, one new folder per run.
 
-The root is the session's ``spark.checkpoint.dir`` (the shared folder the cluster names for lineage cuts)
-or, when that is unset, ``spark.sql.warehouse.dir``. Nothing here deletes anything: every run that needs
+The root is the session's ``spark.checkpoint.dir`` (the shared folder the cluster names for lineage cuts). Nothing here deletes anything: every run that needs
 scratch or quarantine output takes a fresh folder.
 """
 
@@ -17,9 +16,9 @@ from jangbu.session import checkpoint_root
 
 
 def storage_root(spark: SparkSession) -> str:
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    root = checkpoint_root(spark)
     if not root:
-        raise ValueError("set spark.checkpoint.dir (or spark.sql.warehouse.dir) to a shared folder")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

@@ -86,23 +86,26 @@ VAT_SCHEMA = T.StructType(
         T.StructField("mn_vat", T.LongType()),
         T.StructField("no_ntsappr", T.StringType()),
         T.StructField("cd_notdedct", T.StringType()),
+        T.StructField("ty_mth2", T.IntegerType()),
     ]
 )
 
 VAT_ROWS = [
-    # sq_vat, company, da_date, no_acct, ty_mth, supply, vat, approval, non-deduction reason
-    (1, "c1", "20240105", 50001, 1, 1000, 100, "a1", None),
+    # sq_vat, company, da_date, no_acct, ty_mth, supply, vat, approval, non-deduction reason, slip type
+    (1, "c1", "20240105", 50001, 1, 1000, 100, "a1", None, 11),
     # The same slip exported again under a higher sq_vat: only sq_vat 1 counts.
-    (9, "c1", "20240105", 50001, 1, 5000, 500, None, None),
-    (2, "c1", "20240310", 50002, 2, 400, 40, "a2", None),
-    (3, "c1", "20240320", 50003, 2, 200, 20, None, "3"),
-    (4, "c1", "20240401", 50004, 2, 300, None, " ", " "),
-    (5, "c1", "20241231", 50005, 1, 700, 70, "", None),
+    (9, "c1", "20240105", 50001, 1, 5000, 500, None, None, 11),
+    (2, "c1", "20240310", 50002, 2, 400, 40, "a2", None, 51),
+    (3, "c1", "20240320", 50003, 2, 200, 20, None, "3", 51),
+    (4, "c1", "20240401", 50004, 2, 300, None, " ", " ", 51),
+    (5, "c1", "20241231", 50005, 1, 700, 70, "", None, 11),
+    # Type 54 is never deductible, also without a reason.
+    (10, "c1", "20240402", 50008, 2, 600, 60, None, None, 54),
     # A date that does not parse: kept under a null year and quarter.
-    (6, "c1", "2024XX01", 50006, 1, 10, 1, None, None),
-    (7, "c1", None, 50007, 2, 20, 2, None, "1"),
+    (6, "c1", "2024XX01", 50006, 1, 10, 1, None, None, 11),
+    (7, "c1", None, 50007, 2, 20, 2, None, "1", None),
     # An unknown slip side counts as a slip but on neither side.
-    (8, "c2", "20230815", 50001, None, 50, 5, "a8", None),
+    (8, "c2", "20230815", 50001, None, 50, 5, "a8", None, None),
 ]
 
 
@@ -111,7 +114,7 @@ def _expected_vat(rows) -> set:
     for r in sorted(rows, key=lambda r: r[0]):
         first.setdefault((r[1], r[2], r[3]), r)
     acc = {}
-    for sq, company, da_date, no_acct, side, supply, tax, appr, reason in first.values():
+    for sq, company, da_date, no_acct, side, supply, tax, appr, reason, kind in first.values():
         try:
             year = int(da_date[:4])
         except (TypeError, ValueError):
@@ -122,7 +125,7 @@ def _expected_vat(rows) -> set:
             month = None
         quarter = (month - 1) // 3 + 1 if month is not None and 1 <= month <= 12 else None
         a = acc.setdefault((company, year, quarter), defaultdict(int))
-        nd = side == 2 and reason is not None and reason.strip() != ""
+        nd = side == 2 and (kind == 54 or (reason is not None and reason.strip() != ""))
         a["slips"] += 1
         if side == 1:
             a["sales_slips"] += 1

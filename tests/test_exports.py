@@ -10,7 +10,7 @@ import os
 import pyarrow.parquet as pq
 
 from jangbu.sources.exports import EXPORT_HEADERS, land_exports, read_exports
-from jangbu.sources.ledger import LEDGER_SCHEMA
+from jangbu.sources.ledger import LEDGER_SCHEMA, latest_files
 
 COLUMNS = LEDGER_SCHEMA.fieldNames()
 
@@ -65,3 +65,29 @@ def test_exports_read_back_equal(spark, data_root, scratch_dir):
     landed = land_exports(spark, f"{root}/*/*.json", os.path.join(scratch_dir, "landed"))
     assert landed.columns == COLUMNS
     assert sorted((_norm(r.asDict()) for r in landed.collect()), key=repr) == want
+
+
+def test_landing_keeps_every_version_in_any_order(spark, data_root, scratch_dir):
+    table = pq.read_table(os.path.join(data_root, "sf0.001", "ledger_rows.parquet")).to_pylist()
+    rows = [{c: r.get(c) for c in COLUMNS} for r in table]
+    versions: dict = {}
+    for r in rows:
+        versions.setdefault((r["company"], r["fiscal_year"]), set()).add(r["file_name"])
+    (company, year), names = next((k, sorted(v)) for k, v in sorted(versions.items()) if len(v) > 1)
+    out = os.path.join(scratch_dir, "landed")
+    for name in reversed(names):  # the newest file first
+        root = os.path.join(scratch_dir, name[:-5])
+        _write_exports([r for r in rows if r["company"] == company and r["file_name"] == name], root)
+        landed = land_exports(spark, os.path.join(root, company, name), out)
+    assert {r["file_name"] for r in landed.select("file_name").distinct().collect()} == set(names)
+    assert [r["file_name"] for r in latest_files(landed).collect()] == [names[-1]]
+
+
+def test_stamps_are_utc_in_any_session_zone(spark):
+    line = spark.createDataFrame([("00123", 2024, "result_2024_v01_20250102_030405.json")], "company string, fiscal_year int, file_name string")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        made = latest_files(line).selectExpr("unix_timestamp(made_at) as at").first()["at"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert made == 1735787045
