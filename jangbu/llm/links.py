@@ -72,10 +72,12 @@ def lowest_connected(near: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 
 
 def compare_blocks(
-    rows: DataFrame, key: str, near: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray], node: str = "node", size: int = BLOCK_ROWS
+    rows: DataFrame, key: str, near: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray], node: str = "node", size: int = BLOCK_ROWS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Compare all rows that share ``key``: one row for each linked node and block pair, with columns node, lowest
-    (node that it is connected with there) and links (number of rows it is linked with there).
+    (node that it is connected with there) and links (number of rows it is linked with there, each
+    counted ``weight`` times).
 
     ``near`` gets two frames and returns the boolean matrix of their links.
     """
@@ -91,7 +93,7 @@ def compare_blocks(
             if side.any():
                 links &= side[:, None] != side[None, :]
             np.fill_diagonal(links, False)
-            count = links.sum(axis=1)
+            count = links @ group[weight].to_numpy() if weight else links.sum(axis=1)
             at = np.flatnonzero(count)
             if len(at):
                 lowest = lowest_connected(links[np.ix_(at, at)], nodes[at])

@@ -7,11 +7,11 @@ cosine.
 
 The first projections also sort the vectors into cells, so that only near ones are compared. A vector is sent to each
 cell that its half window touches, and a pair counts in the cell of its midpoint only, so it is found once. Cells with
-many vectors are compared in pairs of blocks.
+many vectors are compared in pairs of blocks. Equal vectors are compared with others once, whatever their number.
 
 Odd rows: vectors that are null, all zero, or hold null or non-finite numbers, and those without a label or an id, have
-no links. Rows that repeat an id are vectors of their own with a common count. Vectors of different length have no
-links. An empty table gives an empty result.
+no links. Rows that repeat an id count as vectors of their own. Vectors of different length have no links. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -58,8 +58,9 @@ def unit(vector: np.ndarray | None) -> np.ndarray | None:
     return v / np.sqrt(v @ v)
 
 
-def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """Links of ``vectors`` (vec_id, embedding, label): node, n_links and component of each linked vector."""
+def with_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """``vectors`` (vec_id, embedding, label) with n_links, the number of others that each is linked with, and
+    component_id, the lowest vec_id that it can reach over links."""
     spread = np.sqrt(2 - 2 * cosine)
     half = CELL_WINDOW * spread / 2 * (1 + 1e-9)
     width = CELL_WIDTH * CELL_WINDOW * spread
@@ -67,14 +68,14 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for node, label, vector in zip(frame["vec_id"], frame["label"], frame["embedding"]):
+            for weight, node, label, vector in zip(frame["weight"], frame["node"], frame["label"], frame["embedding"]):
                 v = unit(vector)
                 if v is None:
                     continue
                 at = v @ directions_of(len(v))
                 reach = [range(int(np.floor((x - half) / width)), int(np.floor((x + half) / width)) + 1) for x in at[:SORTED]]
-                rows.append((node, f"{label},{len(v)}", v, at, [",".join(map(str, cell)) for cell in itertools.product(*reach)]))
-            yield pd.DataFrame(rows, columns=["node", "kind", "v", "at", "cells"])
+                rows.append((node, weight, f"{label},{len(v)}", v, at, [",".join(map(str, cell)) for cell in itertools.product(*reach)]))
+            yield pd.DataFrame(rows, columns=["node", "weight", "kind", "v", "at", "cells"])
 
     known: dict[int, np.ndarray] = {}
 
@@ -97,22 +98,31 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             here &= np.stack(a["v"].to_numpy()) @ np.stack(b["v"].to_numpy()).T >= cosine
         return here
 
-    usable = vectors.where("vec_id is not null and label is not null").select("vec_id", "label", "embedding")
-    placed = usable.mapInPandas(place, "node long, kind string, v array<double>, at array<double>, cells array<string>")
-    keyed = placed.select("node", "v", "at", "kind", F.explode("cells").alias("_cell")).select(
-        "node", "v", "at", F.concat_ws(";", "kind", "_cell").alias("key")
+    usable = F.expr(
+        "vec_id is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
+    )
+    # Equal vectors of a label are known by two hashes of 64 bits, so that finding them again moves few bytes.
+    same = {"_label": F.when(usable, F.col("label")), "_one": F.xxhash64("embedding"), "_two": F.xxhash64(F.lit(SEED), "embedding")}
+    copies = [F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight")]
+    different = vectors.where(usable & F.col("label").isNotNull()).groupBy("label", "embedding").agg(*copies)
+    placed = different.mapInPandas(place, "node long, weight long, kind string, v array<double>, at array<double>, cells array<string>")
+    keyed = placed.select("node", "weight", "v", "at", "kind", F.explode("cells").alias("_cell")).select(
+        "node", "weight", "v", "at", F.concat_ws(";", "kind", "_cell").alias("key")
+    )
+    found = materialized(compare_blocks(keyed, "key", near, size=BLOCK_ROWS, weight="weight"))
+    counts = found.groupBy("node").agg(F.sum("links").alias("_links"))
+    components = connected(found.select(F.col("node").alias("a"), F.col("lowest").alias("b")))
+    groups = (
+        vectors.select("vec_id", *(c.alias(k) for k, c in same.items())).where("_label is not null").groupBy(*same).agg(*copies)
+        .join(counts, "node", "left").join(components, "node", "left")
+        .select(*same, (F.coalesce("_links", F.lit(0)) + F.col("weight") - 1).alias("_n"), F.coalesce("component", "node").alias("_lowest"))
+    )
+    return vectors.withColumns(same).join(groups, list(same), "left").select(
+        *vectors.columns, F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("_lowest", "vec_id").alias("component_id")
     )
-    found = materialized(compare_blocks(keyed, "key", near, size=BLOCK_ROWS))
-    counts = found.groupBy("node").agg(F.sum("links").alias("n_links"))
-    return counts.join(connected(found.select(F.col("node").alias("a"), F.col("lowest").alias("b"))), "node", "left")
 
 
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links of each embedding to others of its label: vec_id, n_links, component_id, kept (one of each group)."""
-    vectors = read_table(spark, tables_dir, "embeddings")
-    links = vector_links(vectors)
-    return vectors.select("vec_id").join(links, F.col("vec_id") == F.col("node"), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-        (F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept"),
-    )
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    return with_links(vectors).select("vec_id", "n_links", "component_id", (F.col("component_id") == F.col("vec_id")).alias("kept"))

@@ -126,12 +126,15 @@ def test_blocks_of_a_hot_key_lose_no_link(spark):
 def test_vector_links_equal_brute_force(spark):
     r = np.random.default_rng(4)
     base = r.standard_normal((30, 16))
-    points = np.concatenate((base, base[:10] + 0.03 * r.standard_normal((10, 16)), base[:3]))
+    points = np.concatenate((base, base[:10] + 0.03 * r.standard_normal((10, 16)), base[:3], base[:3]))
     table = [(i, p.tolist(), i % 2) for i, p in enumerate(points)]
     odd = [(100, None, 0), (101, [0.0] * 16, 0), (102, [float("nan")] * 16, 0), (103, points[0].tolist(), None), (104, [None] * 16, 1)]
-    got = {x.node: x.n_links for x in vectors.vector_links(spark.createDataFrame(table + odd, "vec_id long, embedding array<double>, label int")).collect()}
+    found = vectors.with_links(spark.createDataFrame(table + odd, "vec_id long, embedding array<double>, label int")).collect()
+    got = {x.vec_id: x.n_links for x in found if x.n_links}
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
-    same = (unit @ unit.T >= 0.98) & (np.arange(43)[:, None] % 2 == np.arange(43) % 2)
+    same = (unit @ unit.T >= 0.98) & (np.arange(46)[:, None] % 2 == np.arange(46) % 2)
+    assert len(found) == 46 + len(odd)
+    assert all(x.component_id == np.flatnonzero(same[x.vec_id]).min() for x in found if x.vec_id < 46)
     assert got == {i: int(n) - 1 for i, n in enumerate(same.sum(axis=1)) if n > 1}
 
 
