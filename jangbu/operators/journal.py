@@ -139,11 +139,6 @@ def statement_monthly_pl(journal: DataFrame) -> DataFrame:
     )
 
 
-def _income_items_unique(income_items: DataFrame) -> DataFrame:
-    # Rows equal in (company, fiscal_year, cd_acctit) are copies of one statement line.
-    return income_items.dropDuplicates(["company", "fiscal_year", "cd_acctit"])
-
-
 def income_verification(journal: DataFrame, income_items: DataFrame, tolerance: int = S.STATEMENT_TOLERANCE) -> DataFrame:
     """Annual statement against journal totals for the five P&L items; |diff| <= ``tolerance`` is 'ok',
     other cost-of-sales gaps are 'inventory', the rest 'mismatch'."""
@@ -166,7 +161,7 @@ def income_verification(journal: DataFrame, income_items: DataFrame, tolerance:
     for name, order in reversed(S.INCOME_ITEM_ORDER):
         order_to_item = F.when(F.col("ord_lcate") == F.lit(order), F.lit(name)).otherwise(order_to_item)
     st = (
-        _income_items_unique(income_items)
+        income_items
         .withColumn("item", order_to_item)
         .where(F.col("item").isNotNull())
         .groupBy("company", "fiscal_year", "item")
@@ -194,7 +189,7 @@ def inventory_check(journal: DataFrame, income_items: DataFrame, tolerance: int
         sum_if(is_inventory(), d).alias("purchases"), sum_if(is_inventory(), c).alias("transfers")
     )
     st = (
-        _income_items_unique(income_items)
+        income_items
         .where(F.col("ord_lcate") == F.lit("020"))
         .groupBy("company", "fiscal_year")
         .agg(sum0("mn_total2").alias("_st"))
@@ -510,11 +505,10 @@ j as (select company, cast(substr(da_date, 1, 4) as int) as fiscal_year,
   coalesce(sum(mn_bungae1 - mn_bungae2) filter (where key_gr = 21), 0) as "영업외비용"
   from cleaned group by all),
 jl as (unpivot j on "매출", "매출원가", "판관비", "영업외수익", "영업외비용" into name item value journal),
-ii as (select distinct on (company, fiscal_year, cd_acctit) * from income_items),
 st as (select company, fiscal_year,
          case ord_lcate when '010' then '매출' when '020' then '매출원가' when '030' then '판관비'
                         when '040' then '영업외수익' when '050' then '영업외비용' end as item, sum(mn_total2) as statement
-       from ii where ord_lcate in ('010', '020', '030', '040', '050') group by all),
+       from income_items where ord_lcate in ('010', '020', '030', '040', '050') group by all),
 pairs as (select company, fiscal_year from j union select company, fiscal_year from st),
 grid as (select * from pairs cross join (values ('매출'), ('매출원가'), ('판관비'), ('영업외수익'), ('영업외비용')) t(item))
 select g.company, g.fiscal_year, g.item, coalesce(st.statement, 0) as statement, coalesce(jl.journal, 0) as journal,
@@ -531,8 +525,7 @@ with j as (select company, cast(substr(da_date, 1, 4) as int) as fiscal_year,
              coalesce(sum(mn_bungae1) filter (where {_INV}), 0) as purchases,
              coalesce(sum(mn_bungae2) filter (where {_INV}), 0) as transfers
            from journal_lines group by all),
-ii as (select distinct on (company, fiscal_year, cd_acctit) * from income_items),
-st as (select company, fiscal_year, sum(mn_total2) as sc from ii where ord_lcate = '020' group by all)
+st as (select company, fiscal_year, sum(mn_total2) as sc from income_items where ord_lcate = '020' group by all)
 select j.company, j.fiscal_year, purchases, transfers, purchases - transfers as inventory_increase,
   transfers as implied_cost, coalesce(sc, 0) as statement_cost, coalesce(sc, 0) - transfers as diff,
   abs(coalesce(sc, 0) - transfers) <= 100 as ok
