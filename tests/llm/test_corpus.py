@@ -153,6 +153,23 @@ def test_passages_equal_brute_force(docs, rows):
     assert passages.without_words(" a b  c d ", [{"start": 1, "end": 3}]) == "a d"
 
 
+def test_edited_passages_are_found_whole(spark):
+    r = random.Random(5)
+    some = lambda n: [f"w{r.randrange(10**6)}" for _ in range(n)]
+    shared = some(60)
+    edits = {
+        1: shared,
+        2: shared[:30] + ["changed"] + shared[31:],
+        3: shared[:30] + ["added"] + shared[30:],
+        4: shared[:25] + shared[26:],
+        5: shared[30:] + shared[:30],
+        6: shared[:20] + some(20) + shared[40:],  # too many edits
+    }
+    table = [(i, " ".join(some(40) + words + some(40))) for i, words in edits.items()]
+    found = passages.repeated_passages(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert {(x.doc_id, x.start, x.end, x.earlier_doc_id) for x in found} == {(i, 40, 40 + len(edits[i]), 1) for i in (2, 3, 4, 5)}
+
+
 def test_fingerprints_show_equality_and_edits(spark):
     table = [(1, "one two\nthree\n\nfour", "one two\nthree!\n\nfour"), (2, "", ""), (3, "a\n\n\nb", "a\n\nb")]
     a, b = merkle.branches("a"), merkle.branches("b")
