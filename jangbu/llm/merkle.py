@@ -3,7 +3,8 @@
 Sections are parts between empty lines, paragraphs are lines. A section's hash covers the hashes of its paragraphs and
 the root covers those of the sections, so equal roots mean equal texts and differing branches show where a text was
 edited. Beside the root, a fingerprint holds the smallest hashes of the pieces of three words of all paragraphs;
-comparing those of two fingerprints estimates the share of pieces that both texts have.
+comparing those of two fingerprints estimates the share of pieces that both texts have. A piece begins at every word, so
+an added or removed word changes only the pieces around it.
 
 Odd rows: a null text counts as empty. An empty text is like another empty text only. Rows that repeat an id follow
 each other in any order. Rows without an id are a sequence of their own, whose last one has an empty next document.
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from jangbu.functions.joins import join_small
 from jangbu.sources.tables import read_table
 
-PIECE = r"[^\x20\x09-\x0D]+(?:[\x20\x09\x0B-\x0D]+[^\x20\x09-\x0D]+){0,2}"
+SPACE = r"[\x20\x09\x0B-\x0D]+"
+PIECE_WORDS = 3
 KEPT_HASHES = 64
 # Ids that are next to each other are handled together, so many at a time.
 RUN = 1024
@@ -52,9 +54,20 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
     return F.flatten(F.transform(differing, inside))
 
 
+def piece_hashes(text: str | Column) -> Column:
+    """Hashes of all pieces of three words in a row of each paragraph; a shorter paragraph is one piece."""
+    words = F.transform(F.split(text, "\n", -1), lambda line: F.filter(F.split(line, SPACE, -1), lambda word: word != ""))
+
+    def pieces(line: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(line) - PIECE_WORDS, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(line, i + k) for k in range(PIECE_WORDS))))
+
+    return F.flatten(F.transform(F.filter(words, lambda line: F.size(line) > 0), pieces))
+
+
 def fingerprint(text: str | Column) -> Column:
     """Struct of the root and the smallest piece hashes of a text."""
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda piece: F.xxhash64(piece))
+    pieces = piece_hashes(text)
     return F.struct(root(branches(text)).alias("root"), F.slice(F.array_sort(F.array_distinct(pieces)), 1, KEPT_HASHES).alias("hashes"))
 
 

@@ -182,6 +182,14 @@ def test_fingerprints_show_equality_and_edits(spark):
     assert {r.self for r in out} == {1.0}
 
 
+def test_likeness_outlasts_an_added_word(spark):
+    words = [f"w{i}" for i in range(200)]
+    table = [(" ".join(words), " ".join(words[:2] + ["added"] + words[2:])), ("a b", "a  b "), ("a b", " \n")]
+    near = spark.createDataFrame(table, "a string, b string").select(merkle.likeness(merkle.fingerprint("a"), merkle.fingerprint("b")).alias("near"))
+    added, spaced, blank = (r.near for r in near.collect())
+    assert added > 0.9 and spaced == 1 and blank == 0
+
+
 def test_next_document_wraps_around(spark):
     docs = spark.createDataFrame([(i, str(i)) for i in (3, 5, 4000, 9000)], "doc_id long, text string")
     assert {r.doc_id: r.next_text for r in merkle.with_next(docs).collect()} == {9000: "4000", 4000: "5", 5: "3", 3: "9000"}
