@@ -120,14 +120,19 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1))).cast("bigint")
 
 
+def count_lines() -> Column:
+    """Ledger lines of a group; a row of the shared aggregate stands for several."""
+    return sum0("lines")
+
+
 def pct(num: Column, den: Column) -> Column:
     """num / den x 100 as double; null when den is 0 or null."""
     return F.when(den != F.lit(0), num.cast("double") / den.cast("double") * F.lit(100.0))
 
 
 def with_ledger_columns(ledger: DataFrame) -> DataFrame:
-    """Add the derived columns every report uses: source_type, acct_dt, weekday, weekday_name,
-    trader_filled, evidence_name."""
+    """Add the derived columns every report uses: source_type, acct_dt, weekday, weekday_name, trader_filled,
+    evidence_name, and the counts of a single line: lines (1) and amounts (1 if it has an amount)."""
     return (
         ledger.withColumn("source_type", source_type())
         .withColumn("acct_dt", acct_dt())
@@ -135,6 +140,8 @@ def with_ledger_columns(ledger: DataFrame) -> DataFrame:
         .withColumn("weekday_name", weekday_name("weekday"))
         .withColumn("trader_filled", trader_filled())
         .withColumn("evidence_name", evidence_name())
+        .withColumn("lines", F.lit(1))
+        .withColumn("amounts", F.col("net_amount").isNotNull().cast("int"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jangbu import schema as S
-from jangbu.functions.derive import amount_bucket_chart, count_if, evidence_chart, pct, sum0, sum_if, trader_chart
+from jangbu.functions.derive import amount_bucket_chart, count_if, count_lines, evidence_chart, pct, sum0, sum_if, trader_chart
 from jangbu.functions.joins import join_small
 from jangbu.functions.quantiles import exact_quantiles
 from jangbu.sources.ledger import CURRENT_LEDGER_SQL
@@ -162,13 +162,15 @@ def monthly_expense(led: DataFrame, n: int = 5) -> DataFrame:
 
 def monthly_count(led: DataFrame) -> DataFrame:
     """Lines per month and the mean of the monthly counts of the company-year."""
-    agg = led.groupBy(*SCOPE, month_int().alias("month")).agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+    agg = led.groupBy(*SCOPE, month_int().alias("month")).agg(count_lines().alias("lines"))
     return agg.withColumn("mean_lines", F.avg("lines").over(Window.partitionBy(*SCOPE)))
 
 
 def monthly_avg(led: DataFrame) -> DataFrame:
     """Mean amount of a line per month (null amounts skipped)."""
-    return led.groupBy(*SCOPE, month_int().alias("month")).agg(F.avg("net_amount").alias("mean"))
+    return led.groupBy(*SCOPE, month_int().alias("month")).agg(
+        (F.sum("net_amount").cast("double") / F.nullif(F.sum("amounts"), F.lit(0))).alias("mean")
+    )
 
 
 def _top_traders(led: DataFrame, cond: Column, n: int) -> DataFrame:
@@ -224,7 +226,7 @@ def evidence_amount(led: DataFrame) -> DataFrame:
 
 def evidence_count(led: DataFrame) -> DataFrame:
     """Lines and share of the company-year's lines per evidence kind."""
-    agg = led.groupBy(*SCOPE, evidence_chart().alias("evidence")).agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+    agg = led.groupBy(*SCOPE, evidence_chart().alias("evidence")).agg(count_lines().alias("lines"))
     total = F.sum("lines").over(Window.partitionBy(*SCOPE))
     return agg.withColumn("share", F.col("lines").cast("double") / total.cast("double") * F.lit(100.0))
 
@@ -237,7 +239,7 @@ def class_evidence(led: DataFrame) -> DataFrame:
 def month_evidence_count(led: DataFrame) -> DataFrame:
     """Lines with an amount per month and evidence kind."""
     return led.groupBy(*SCOPE, month_int().alias("month"), evidence_chart().alias("evidence")).agg(
-        F.count("net_amount").cast("bigint").alias("lines")
+        sum0("amounts").alias("lines")
     )
 
 
@@ -248,7 +250,7 @@ def payment_mix(led: DataFrame) -> DataFrame:
     for code, name in reversed(S.PAYMENT_MEANS):
         means = F.when(F.col("evidence_type") == F.lit(code), F.lit(name)).otherwise(means)
     agg = led.groupBy(*SCOPE, means.alias("means")).agg(
-        F.abs(sum0("net_amount")).alias("amount"), F.count(F.lit(1)).cast("bigint").alias("lines")
+        F.abs(sum0("net_amount")).alias("amount"), count_lines().alias("lines")
     )
     agg = agg.where((F.col("amount") > 0) | (F.col("lines") > 0))
     total = F.sum("amount").over(Window.partitionBy(*SCOPE))
@@ -262,7 +264,7 @@ def _card_missing(led: DataFrame) -> DataFrame:
 def card_missing_monthly(led: DataFrame) -> DataFrame:
     """Unbooked card uses per month: amount, lines, and the year's count and total on every row."""
     agg = _card_missing(led).groupBy(*SCOPE, month_int().alias("month")).agg(
-        sum0("net_amount").alias("amount"), F.count(F.lit(1)).cast("bigint").alias("lines")
+        sum0("net_amount").alias("amount"), count_lines().alias("lines")
     )
     w = Window.partitionBy(*SCOPE)
     return agg.withColumn("year_lines", F.sum("lines").over(w).cast("bigint")).withColumn(
@@ -369,7 +371,7 @@ def amount_distribution(led: DataFrame) -> DataFrame:
 
 def source_mix(led: DataFrame) -> DataFrame:
     """Amount and lines per source type."""
-    return led.groupBy(*SCOPE, "source_type").agg(sum0("net_amount").alias("amount"), F.count(F.lit(1)).cast("bigint").alias("lines"))
+    return led.groupBy(*SCOPE, "source_type").agg(sum0("net_amount").alias("amount"), count_lines().alias("lines"))
 
 
 def account_heatmap(led: DataFrame, n: int = 15) -> DataFrame:
@@ -406,10 +408,10 @@ def dashboard_kpis(led: DataFrame) -> DataFrame:
     """One row of headline figures per company-year."""
     agg = led.groupBy(*SCOPE).agg(
         *_rce(),
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        count_lines().alias("rows"),
         F.count_distinct("trader").cast("bigint").alias("traders"),
         F.count_distinct("account").cast("bigint").alias("accounts"),
-        count_if(F.col("evidence_type") == F.lit(S.EV_CARD_MISSING)).alias("card_missing_rows"),
+        sum_if(F.col("evidence_type") == F.lit(S.EV_CARD_MISSING), "lines").alias("card_missing_rows"),
     )
     return agg.select(
         *SCOPE, "revenue", "cost", "expense",

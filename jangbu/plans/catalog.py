@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jangbu.operators import anomaly, approx, cards, charts, evidence, journal, patterns, pivots, quality, traders, vat
+from jangbu.operators import anomaly, approx, cards, charts, cube, evidence, journal, patterns, pivots, quality, traders, vat
 from jangbu.plans import jobs
 from jangbu.sources import ledger as ledger_files
 from jangbu.sources.ledger import current_ledger, read_ledger
@@ -369,6 +369,10 @@ def ledger_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.ledger_reports_job(spark, tables_dir)
 
 
+def cube7(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.cube7(spark, tables_dir)
+
+
 def refresh_ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.refresh_ledger_upsert(spark, tables_dir)
 
@@ -480,6 +484,7 @@ CATALOG = {
     "ledger_version_changes": (ledger_version_changes, ledger_files.LEDGER_VERSION_CHANGES_SQL),
     "load_current_ledger": (load_current_ledger, ledger_files.LOAD_CURRENT_LEDGER_SQL),
     "ledger_reports_job": (ledger_reports_job, None),
+    "cube7": (cube7, cube.CUBE7_SQL),
     "refresh_ledger_upsert": (refresh_ledger_upsert, ledger_files.REFRESH_LEDGER_UPSERT_SQL),
     "run_summary": (run_summary, ledger_files.RUN_SUMMARY_SQL),
     "run_meta": (run_meta, ledger_files.RUN_META_SQL),

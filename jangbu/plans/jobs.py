@@ -4,12 +4,12 @@ refresh company-years when newer export files arrive, and the run records (meta,
 Storage layout under a job folder ``out``:
 
 - ``out/base``: current ledger lines with derived columns, Parquet partitioned by company, fiscal_year.
+- ``out/cube``: shared aggregate of the base table, from which most reports are built.
 - ``out/reports/<name>``: one table per report, partitioned by company and fiscal_year, with the source file.
-- ``out/_finished``: append-only record of (company, fiscal_year, file_name) whose reports are complete.
+- ``out/_finished``: append-only record of the reports that are complete, each with its file and the file's size.
 
 A rebuild replaces a company-year's rows in each report, so a rerun after a stop is idempotent. Where a newer
-file leaves a report empty there is nothing to replace the old rows with; readers take only rows of the file
-named in the record.
+file leaves a report empty, the old rows go too.
 
 All reads state their columns: else a company named ``00123`` would come back as the number 123, and a report
 without any row could not be read.
@@ -17,6 +17,7 @@ without any row could not be read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,8 +27,8 @@ from pyspark.sql import types as T
 
 from jangbu.functions.derive import with_ledger_columns
 from jangbu.functions.joins import fits_broadcast, join_checked, materialized
-from jangbu.operators import anomaly, cards, charts, evidence, patterns, pivots, traders
-from jangbu.sources.ledger import FILE_KEY, LEDGER_SCHEMA, SCOPE, current_rows, latest_files, read_ledger
+from jangbu.operators import anomaly, cards, charts, cube, evidence, patterns, pivots, traders
+from jangbu.sources.ledger import FILE_KEY, LEDGER_SCHEMA, SCOPE, current_rows, file_sizes, latest_files, read_ledger
 from jangbu.sources.sinks import clustered, input_state_dir, new_run_dir
 
 # Columns of the base table as reports read it.
@@ -94,6 +95,16 @@ LEDGER_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dashboard_kpis": charts.dashboard_kpis,
 }
 
+# Reports that need the ledger's lines; all others add up and are built from the shared aggregate.
+LINE_REPORTS = {
+    "card_status_matrix", "card_missing_detail", "weekday_summary", "weekday_by_class", "amount_summary", "amount_by_class",
+    "anomaly_amount", "anomaly_negative", "anomalies", "card_deduction", "amount_boxplot", "large_transactions",
+    "weekend_split", "weekday_counts", "amount_distribution",
+}
+
+FILE_RECORD = [*FILE_KEY, "file_lines", "file_amount"]
+FINISHED_SCHEMA = "company string, fiscal_year int, file_name string, file_lines long, file_amount long, report string"
+
 # Sections of the per company-year summary document.
 SUMMARY_SECTIONS = [
     "basic_pivot", "trader_pivot", "trader_evidence_pivot", "monthly_trend", "account_monthly", "trader_top10",
@@ -148,6 +159,46 @@ def load_current_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base.select(*BASE_COLUMNS)
 
 
+# --- shared aggregate ------------------------------------------------------------------------------
+
+
+def write_cube(lines: DataFrame, files: DataFrame, fits: bool, path: str) -> None:
+    """Store the shared aggregate of the current ``lines`` of the company-years in ``files`` (with their sizes)."""
+    _replace_company_years(join_checked(cube.ledger_cube(lines), files, SCOPE, "inner", fits), path)
+
+
+def read_cube(spark: SparkSession, path: str) -> DataFrame:
+    """The stored aggregate, in the form that report operators take."""
+    schema = cube.ledger_cube(spark.createDataFrame([], _base_schema(spark))).schema
+    for name, kind in (("file_name", "string"), ("file_lines", "long"), ("file_amount", "long")):
+        schema = schema.add(name, kind)
+    return cube.as_ledger_lines(spark.read.schema(schema).parquet(path))
+
+
+def newest_sizes(ledger: DataFrame) -> DataFrame:
+    """The newest file of each company-year with its lines and total amount."""
+    newest = latest_files(ledger).select(*FILE_KEY)
+    return file_sizes(ledger).join(newest, FILE_KEY, "left_semi").select(*FILE_RECORD)
+
+
+def refresh_cube(spark: SparkSession, ledger: DataFrame, path: str) -> DataFrame:
+    """Bring the aggregate stored at ``path`` up to date with ``ledger`` and return its rows of the ledger's company-years.
+
+    Only company-years whose newest file (by name, lines and total) isn't the stored one are aggregated and replaced."""
+    newest = newest_sizes(ledger).checkpoint()
+    fits = fits_broadcast(newest)
+    stored = _if_written(lambda: read_cube(spark, path).select(*FILE_RECORD).distinct())
+    newer = newest if stored is None else newest.join(stored, FILE_RECORD, "left_anti").checkpoint()
+    if stored is None or not newer.isEmpty():
+        write_cube(with_ledger_columns(join_checked(ledger, newer, FILE_KEY, "left_semi", fits)), newer, fits, path)
+    return join_checked(read_cube(spark, path), newest, FILE_RECORD, "left_semi", fits)
+
+
+def cube7(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven-dimensional aggregate of the ledger in ``tables_dir``, kept in that input's folder under the storage root."""
+    return cube.cube7(refresh_cube(spark, read_ledger(spark, tables_dir), input_state_dir(spark, "ledger_cube", tables_dir)))
+
+
 # --- reports job -----------------------------------------------------------------------------------
 
 
@@ -155,16 +206,22 @@ def _finished_path(out: str) -> str:
     return f"{out}/_finished"
 
 
-def _read_finished(spark: SparkSession, out: str) -> DataFrame | None:
+def _if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None where its table was never written."""
     from py4j.protocol import Py4JJavaError
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.parquet(_finished_path(out)).select(*FILE_KEY).distinct()
+        return read()
     except (AnalysisException, Py4JJavaError):
         return None
 
 
+def _read_finished(spark: SparkSession, out: str) -> DataFrame | None:
+    """Records of finished work: a file with its size, and the report that was built from it."""
+    return _if_written(lambda: spark.read.schema(FINISHED_SCHEMA).parquet(_finished_path(out)).distinct())
+
+
 def newest_finished(spark: SparkSession, out: str) -> DataFrame | None:
     """The newest finished file per company-year (by the stamp in its name, then version)."""
     from jangbu.sources.ledger import file_stamp, file_version
@@ -175,7 +232,14 @@ def newest_finished(spark: SparkSession, out: str) -> DataFrame | None:
     w = Window.partitionBy(*SCOPE).orderBy(
         file_stamp().desc(), F.coalesce(file_version(), F.lit(-1)).desc(), F.col("file_name").desc()
     )
-    return finished.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*FILE_KEY)
+    files = finished.select(*FILE_KEY).distinct()
+    return files.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*FILE_KEY)
+
+
+def _read_report(spark: SparkSession, out: str, name: str) -> DataFrame:
+    empty = spark.createDataFrame([], _base_schema(spark))
+    schema = LEDGER_REPORTS[name](empty).schema.add("file_name", "string").add("build", "string")
+    return spark.read.schema(schema).parquet(f"{out}/reports/{name}")
 
 
 def current_report_rows(spark: SparkSession, out: str, name: str, newest: DataFrame | None = None, fits: bool | None = None) -> DataFrame:
@@ -183,8 +247,7 @@ def current_report_rows(spark: SparkSession, out: str, name: str, newest: DataFr
 
     ``newest`` (from ``newest_finished``) and its checked size ``fits`` can be passed in when several
     reports are read at once."""
-    empty = spark.createDataFrame([], _base_schema(spark))
-    table = spark.read.schema(LEDGER_REPORTS[name](empty).schema.add("file_name", "string")).parquet(f"{out}/reports/{name}")
+    table = _read_report(spark, out, name).drop("build")
     if newest is None:
         newest = newest_finished(spark, out)
     if newest is None:
@@ -207,46 +270,84 @@ def build_reports(
     parallel: int = PARALLEL_REPORT_WRITES,
 ) -> None:
     """Build every report over ``base`` (current rows of the company-years to (re)build) and write each
-    into ``out/reports/<name>``, replacing only the company-years built.
+    into ``out/reports/<name>``, replacing the company-years built, those left without a row included.
 
-    The (company, fiscal_year, file_name) list is written once to the checkpoint folder and its size checked
+    The base is aggregated once into ``out/cube``; the reports that only add up read that, and just the others read the
+    base. The (company, fiscal_year, file_name) list is written once to the checkpoint folder and its size checked
     once; every report joins it to learn the file its company-year was built from. Up to ``parallel``
     report jobs run at the same time."""
-    files = materialized(base.select(*FILE_KEY).distinct())
+    reports = reports or LEDGER_REPORTS
+    files = materialized(file_sizes(base))
     fits = fits_broadcast(files)
+    write_cube(base, files, fits, f"{out}/cube")
+    sums = join_checked(read_cube(spark, f"{out}/cube"), files, FILE_RECORD, "left_semi", fits)
+    build = uuid.uuid4().hex
+    rebuilt = files.select(*FILE_KEY)
 
     def write(name: str, op: Callable[[DataFrame], DataFrame]) -> None:
-        with_file = join_checked(op(base), files, SCOPE, "inner", fits)
-        _replace_company_years(with_file, f"{out}/reports/{name}")
+        with_file = join_checked(op(base if name in LINE_REPORTS else sums), rebuilt, SCOPE, "inner", fits)
+        path = f"{out}/reports/{name}"
+        known = _if_written(lambda: spark.read.parquet(path)) is not None
+        _replace_company_years(with_file.withColumn("build", F.lit(build)), path)
+        if known:
+            _empty_company_years(_read_report(spark, out, name), rebuilt, build, fits)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        pending = [pool.submit(write, name, op) for name, op in (reports or LEDGER_REPORTS).items()]
+        pending = [pool.submit(write, name, op) for name, op in reports.items()]
         for job in pending:
             job.result()
 
 
-def ledger_reports_job_into(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def _empty_company_years(table: DataFrame, rebuilt: DataFrame, build: str, fits: bool) -> None:
+    """Overwrite the partitions of the ``rebuilt`` company-years that still hold rows of an earlier build with no rows.
+
+    A write replaces only partitions that it has rows for. Few reports of few company-years become empty, so these are
+    written one by one."""
+    folder = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), "^(.*)/[^/]*$", 1)
+    old = table.select(*SCOPE, "build", folder.alias("folder")).where(~F.col("build").eqNullSafe(F.lit(build)))
+    nothing = table.drop(*SCOPE).limit(0)
+    for row in join_checked(old, rebuilt, SCOPE, "left_semi", fits).select("folder").distinct().toLocalIterator():
+        nothing.write.mode("overwrite").parquet(row.folder)
+
+
+def ledger_reports_job_into(
+    spark: SparkSession, tables_dir: str, out: str, reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None
+) -> DataFrame:
     """Build all reports for every company-year whose newest file is not recorded as finished in ``out``,
     record them, and return (company, fiscal_year, report, rows) over the finished reports.
 
-    A stop at any point leaves unfinished company-years unrecorded; the next run rebuilds exactly those.
+    A record names the report, the file and the file's size. A stop at any point leaves unfinished company-years
+    unrecorded, and the next run rebuilds those; a report added later is built for the finished ones; changed data
+    under an old file name counts as a new file.
     """
+    reports = reports or LEDGER_REPORTS
     ledger = read_ledger(spark, tables_dir)
-    newest = latest_files(ledger).select(*FILE_KEY)
-    finished = _read_finished(spark, out)
-    todo = newest if finished is None else newest.join(finished, FILE_KEY, "left_anti")
-    todo = todo.checkpoint() if spark.sparkContext.getCheckpointDir() else todo.cache()
-    if todo.limit(1).count() > 0:
-        fits = fits_broadcast(todo)
-        current = join_checked(ledger, todo, FILE_KEY, "left_semi", fits)
-        write_base(with_ledger_columns(current), f"{out}/base")
-        base = join_checked(read_base(spark, f"{out}/base"), todo, FILE_KEY, "left_semi", fits)
-        build_reports(spark, base, out)
-        todo.write.mode("append").parquet(_finished_path(out))
-    return report_counts(spark, out)
-
-
-def report_counts(spark: SparkSession, out: str) -> DataFrame:
+    newest = newest_sizes(ledger).checkpoint()
+    fits = fits_broadcast(newest)
+
+    def missing() -> DataFrame:
+        due = newest.withColumn("report", F.explode(F.array(*map(F.lit, reports))))
+        finished = _read_finished(spark, out)
+        return due if finished is None else due.join(finished, [*FILE_RECORD, "report"], "left_anti")
+
+    def build(files: DataFrame, names: list[str]) -> None:
+        base = join_checked(read_base(spark, f"{out}/base"), files, FILE_KEY, "left_semi", fits)
+        build_reports(spark, base, out, {name: reports[name] for name in names})
+        files.withColumn("report", F.explode(F.array(*map(F.lit, names)))).write.mode("append").parquet(_finished_path(out))
+
+    # Files without any finished report are new: their lines go to the base table first.
+    todo = missing().groupBy(*FILE_RECORD).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    new = todo.where(F.col("n") == len(reports)).drop("n")
+    if not new.isEmpty():
+        write_base(with_ledger_columns(join_checked(ledger, new, FILE_KEY, "left_semi", fits)), f"{out}/base")
+        build(new, list(reports))
+    if not todo.where(F.col("n") < len(reports)).isEmpty():
+        rest = missing().checkpoint()
+        build(rest.select(*FILE_RECORD).distinct(), [r.report for r in rest.select("report").distinct().collect()])
+    return report_counts(spark, out, list(reports))
+
+
+def report_counts(spark: SparkSession, out: str, names: list[str] | None = None) -> DataFrame:
     """(company, fiscal_year, report, rows) for every finished company-year and report with rows.
 
     The key columns of all report tables (no other column is read) are unioned and
@@ -260,7 +361,7 @@ def report_counts(spark: SparkSession, out: str) -> DataFrame:
     # Opening a table lists its partition folders on the driver; the listings are independent, so they run
     # side by side rather than one after another.
     with ThreadPoolExecutor(max_workers=PARALLEL_REPORT_WRITES) as pool:
-        parts = list(pool.map(keys_of, LEDGER_REPORTS))
+        parts = list(pool.map(keys_of, names or LEDGER_REPORTS))
     keys = parts[0]
     for part in parts[1:]:
         keys = keys.unionByName(part)
@@ -287,12 +388,8 @@ def _stored_path(state: str) -> str:
 
 def stored_files(spark: SparkSession, state: str) -> DataFrame | None:
     """The file stored per company-year (newest by name stamp among the records)."""
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
-
-    try:
-        rec = spark.read.parquet(_stored_path(state))
-    except (AnalysisException, Py4JJavaError):
+    rec = _if_written(lambda: spark.read.parquet(_stored_path(state)))
+    if rec is None:
         return None
     w = Window.partitionBy(*SCOPE).orderBy(F.col("stamp").desc(), F.col("version").desc(), F.col("file_name").desc())
     return rec.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
@@ -319,7 +416,7 @@ def refresh_ledger(spark: SparkSession, batch: DataFrame, state: str, rebuild_re
         incoming = incoming.join(s, SCOPE, "left").where(
             F.col("_old").isNull() | (F.struct("stamp", "version", "file_name") > F.col("_old"))
         ).drop("_old")
-    newer = incoming.checkpoint() if spark.sparkContext.getCheckpointDir() else incoming.cache()
+    newer = incoming.checkpoint()
     if newer.limit(1).count() > 0:
         fits = fits_broadcast(newer)
         rows = join_checked(batch, newer.select(*FILE_KEY), FILE_KEY, "left_semi", fits)
@@ -327,7 +424,8 @@ def refresh_ledger(spark: SparkSession, batch: DataFrame, state: str, rebuild_re
         if rebuild_reports:
             base = join_checked(read_base(spark, f"{state}/base"), newer.select(*FILE_KEY), FILE_KEY, "left_semi", fits)
             build_reports(spark, base, state)
-            newer.select(*FILE_KEY).write.mode("append").parquet(_finished_path(state))
+            built = file_sizes(base).withColumn("report", F.explode(F.array(*map(F.lit, LEDGER_REPORTS))))
+            built.write.mode("append").parquet(_finished_path(state))
         newer.write.mode("append").parquet(_stored_path(state))
     return stored_files(spark, state).select(*FILE_KEY, F.col("lines").cast("bigint"))
 

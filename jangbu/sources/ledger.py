@@ -105,6 +105,13 @@ def latest_files(ledger: DataFrame) -> DataFrame:
     )
 
 
+def file_sizes(ledger: DataFrame) -> DataFrame:
+    """Lines and total amount of every export file, by which changed data under an old file name is noticed."""
+    return ledger.where(F.col("file_name").isNotNull()).groupBy(*FILE_KEY).agg(
+        F.count(F.lit(1)).alias("file_lines"), F.coalesce(F.sum("net_amount"), F.lit(0)).cast("bigint").alias("file_amount")
+    )
+
+
 def ranked_files(ledger: DataFrame) -> DataFrame:
     """Export files with their rank within (company, fiscal_year), 1 = newest. Runs on the per-file table."""
     from pyspark.sql import Window
