@@ -1,5 +1,5 @@
 """Raw journal operators: cleaning and classification, the monthly income statement, checks against the
-annual statement, slip counts, company type, VAT-slip attachment and the merged ledger.
+annual statement, slip counts, company type, VAT-slip attachment.
 
 A slip is (company, da_date, no_acct). Slip-level facts are hash aggregates keyed by the slip (a
 high-cardinality key that spreads evenly even when one company dominates), and per-company results are
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from jangbu import schema as S
 from jangbu.functions.derive import is_blank, pct, sum0, sum_if
-from jangbu.functions.joins import join_small
 
 SLIP_KEY = ["company", "da_date", "no_acct"]
 DEBIT, CREDIT = "mn_bungae1", "mn_bungae2"
@@ -389,73 +388,6 @@ def trader_evidence_months(journal: DataFrame, vat_slips: DataFrame) -> DataFram
     )
 
 
-def build_merged_ledger(journal: DataFrame, vat_slips: DataFrame, card_slips: DataFrame, account_codes: DataFrame) -> DataFrame:
-    """Merged ledger rows from the raw tables: cleaned and classified journal lines with their slip's VAT
-    fields, plus card uses not yet booked (evidence 88.5). Balance-sheet lines carry their account group
-    name as class and key_gr + 10 as sort order."""
-    groups = account_codes.select("key_gr", "gr_name").dropDuplicates(["key_gr"])
-    per_key = vat_slip_per_key(vat_slips).select(*SLIP_KEY, "dt_send", "no_ntsappr", "cd_notdedct")
-    j = join_small(classified(journal).join(per_key, SLIP_KEY, "left"), groups, "key_gr", "left")
-    journal_rows = j.select(
-        F.col("key_acctit").alias("line_key"),
-        "company",
-        "fiscal_year",
-        F.lit(S.SOURCE_JOURNAL).alias("source"),
-        "statement",
-        F.coalesce(F.col("pl_class"), F.col("gr_name")).alias("pl_class"),
-        F.coalesce(F.col("sort_order"), F.col("key_gr") + F.lit(10)).cast("int").alias("sort_order"),
-        F.col("nm_acctit").alias("account"),
-        F.col("cd_acctit").alias("account_code"),
-        F.col("no_exter2").cast("double").alias("evidence_type"),
-        F.col("nm_yuh").alias("slip_kind"),
-        F.col("nm_trade").alias("trader"),
-        F.col("cd_trade").alias("trader_code"),
-        F.lpad(F.col("month").cast("string"), 2, "0").alias("month"),
-        "net_amount",
-        F.col("no_acct").cast("string").alias("slip_no"),
-        F.col("da_date").alias("acct_date"),
-        F.col("dt_insert").alias("input_ts"),
-        F.lit(None).cast("string").alias("card_status"),
-        F.lit(None).cast("string").alias("deduction"),
-        F.lit(None).cast("string").alias("biz_cond"),
-        F.lit(None).cast("string").alias("biz_cate"),
-        F.col("dt_send").alias("send_date"),
-        F.col("no_ntsappr").alias("nts_approval"),
-        F.col("cd_notdedct").alias("nondeduct_code"),
-        F.col("nm_remark").alias("remark"),
-    )
-    card = card_unreflected(card_slips)
-    card_rows = card.select(
-        F.col("sq_sbook").alias("line_key"),
-        "company",
-        "fiscal_year",
-        "source",
-        F.lit(S.SOURCE_CARD_MISSING).alias("statement"),
-        "pl_class",
-        "sort_order",
-        "account",
-        "account_code",
-        "evidence_type",
-        F.lit(None).cast("string").alias("slip_kind"),
-        "trader",
-        F.lit(None).cast("string").alias("trader_code"),
-        "month",
-        "net_amount",
-        F.lit(None).cast("string").alias("slip_no"),
-        "acct_date",
-        F.lit(None).cast("timestamp").alias("input_ts"),
-        "card_status",
-        "deduction",
-        "biz_cond",
-        "biz_cate",
-        F.lit(None).cast("string").alias("send_date"),
-        F.lit(None).cast("string").alias("nts_approval"),
-        F.lit(None).cast("string").alias("nondeduct_code"),
-        F.lit(None).cast("string").alias("remark"),
-    )
-    return journal_rows.unionByName(card_rows)
-
-
 # --- check SQL (DuckDB, same tables) -------------------------------------------------------------------
 
 _INV = "substr(cd_acctit, 1, 3) in ('146','147','148','149','150','151','152','153','154','155','156','157','158','159','162','163','164','165','166','167','168','169','170','171','172')"

@@ -6,14 +6,24 @@ functions only wire readers to operators; all logic lives in ``jangbu.operators`
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jangbu.operators import anomaly, approx, cards, charts, cube, evidence, journal, patterns, pivots, quality, traders, vat
+from jangbu.functions.joins import materialized
+from jangbu.operators import (
+    anomaly, approx, card_booking, cards, charts, cube, evidence, journal, merged_ledger, open_items, patterns, peers, pivots, quality,
+    trader_names, traders, vat,
+)
 from jangbu.plans import jobs
 from jangbu.sources import ledger as ledger_files
+from jangbu.sources import raw_exports
 from jangbu.sources.ledger import current_ledger, read_ledger
 from jangbu.sources.sinks import new_run_dir, write_and_reload
-from jangbu.sources.tables import ACCOUNT_CODES, CARD_SLIPS, COMPANIES, INCOME_ITEMS, JOURNAL_LINES, VAT_SLIPS, read_table
+from jangbu.sources.tables import (
+    ACCOUNT_CODES, CARD_SLIPS, COMPANIES, INCOME_ITEMS, JOURNAL_LINES, OPENING_BALANCES, VAT_SLIPS, read_table,
+)
 from jangbu.streaming import totals
 
 
@@ -332,12 +342,24 @@ def trader_evidence_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_merged_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return journal.build_merged_ledger(
-        _t(spark, tables_dir, JOURNAL_LINES), _t(spark, tables_dir, VAT_SLIPS),
-        _t(spark, tables_dir, CARD_SLIPS), _t(spark, tables_dir, ACCOUNT_CODES),
+    """The merged ledger of the raw tables, as of the last journal line keyed in."""
+    lines = _t(spark, tables_dir, JOURNAL_LINES)
+    made_at = lines.agg(F.date_format(F.max("dt_insert"), "yyyyMMdd_HHmmss")).first()[0] or "00000000_000000"
+    return merged_ledger.build_merged_ledger(
+        lines, _t(spark, tables_dir, VAT_SLIPS), _t(spark, tables_dir, CARD_SLIPS), _t(spark, tables_dir, ACCOUNT_CODES), made_at
     )
 
 
+def land_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the three raw exports as new tables under the session's storage and return what came in."""
+    out, reports = new_run_dir(spark, "raw_exports"), []
+    for kind in raw_exports.RAW_EXPORTS:
+        rows = _t(spark, tables_dir, kind.table)
+        raw_exports.land(rows, kind, out)
+        reports.append(raw_exports.intake(rows, kind))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def required_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts per company-year; the failing rows go to a new quarantine table with their rule names."""
     led = current_ledger(spark, tables_dir)
@@ -369,6 +391,37 @@ def ledger_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.ledger_reports_job(spark, tables_dir)
 
 
+def card_journal_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card uses with their journal lines; lines that no use took go to a new table ``unmatched_card_lines``."""
+    slips, lines = _t(spark, tables_dir, CARD_SLIPS), _t(spark, tables_dir, JOURNAL_LINES)
+    matches = materialized(card_booking.card_journal_match(slips, lines))
+    card_booking.unmatched_lines(matches, lines, slips).write.parquet(new_run_dir(spark, "unmatched_card_lines"))
+    return matches
+
+
+def card_account_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card_booking.card_account_suggestions(_t(spark, tables_dir, CARD_SLIPS))
+
+
+def open_items_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open items by age; lines without a valid date go to a new quarantine table."""
+    lines = _t(spark, tables_dir, JOURNAL_LINES)
+    open_items.undated_lines(lines).write.parquet(new_run_dir(spark, "quarantine/open_items"))
+    return open_items.open_items_aging(lines, _t(spark, tables_dir, OPENING_BALANCES))
+
+
+def trader_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unified counterparties; the map from each spelling to its key and common name goes to a new table ``trader_map``."""
+    led = current_ledger(spark, tables_dir)
+    master = materialized(trader_names.trader_master(led))
+    trader_names.trader_map(led, master).write.parquet(new_run_dir(spark, "trader_map"))
+    return master
+
+
+def peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.peer_comparison(current_ledger(spark, tables_dir), _t(spark, tables_dir, COMPANIES))
+
+
 def cube7(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.cube7(spark, tables_dir)
 
@@ -484,6 +537,12 @@ CATALOG = {
     "ledger_version_changes": (ledger_version_changes, ledger_files.LEDGER_VERSION_CHANGES_SQL),
     "load_current_ledger": (load_current_ledger, ledger_files.LOAD_CURRENT_LEDGER_SQL),
     "ledger_reports_job": (ledger_reports_job, None),
+    "land_raw_exports": (land_raw_exports, raw_exports.LAND_RAW_EXPORTS_SQL),
+    "card_journal_match": (card_journal_match, card_booking.CARD_JOURNAL_MATCH_SQL),
+    "card_account_suggestions": (card_account_suggestions, card_booking.CARD_ACCOUNT_SUGGESTIONS_SQL),
+    "open_items_aging": (open_items_aging, open_items.OPEN_ITEMS_AGING_SQL),
+    "trader_master": (trader_master, trader_names.TRADER_MASTER_SQL),
+    "peer_comparison": (peer_comparison, peers.PEER_COMPARISON_SQL),
     "cube7": (cube7, cube.CUBE7_SQL),
     "refresh_ledger_upsert": (refresh_ledger_upsert, ledger_files.REFRESH_LEDGER_UPSERT_SQL),
     "run_summary": (run_summary, ledger_files.RUN_SUMMARY_SQL),

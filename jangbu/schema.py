@@ -69,10 +69,28 @@ CARD_EXCLUDED = ["확정제외", "중복전표"]
 DEDUCTION_NONDEDUCTIBLE = "불공제"
 DEDUCTION_DEDUCTIBLE = "공제"
 # Card slip status codes (ty_jungstat) and deduction codes (ty_gongjea) as labels.
-CARD_STATUS_LABELS = [(1, "확정가능"), (2, "전표확정"), (3, "확정제외"), (4, "중복전표"), (5, "미추천"), (6, "삭제")]
+CARD_STATUS_LABELS = [(1, "확정가능"), (2, "전표확정"), (3, "확정제외"), (4, "중복전표"), (5, "미추천"), (6, "삭제전표")]
 CARD_UNBOOKED_STATUSES = [1, 3, 4, 5]
 DEDUCTION_LABELS = [(1, "불공제"), (2, "공제")]
 
+# Names of the journal's evidence codes (no_exter2), of its debit and credit codes (ty_gubn) and of a slip's side (ty_mth).
+JOURNAL_EVIDENCE_NAMES = {
+    0: "수기입력", 1: "현금조정", 5: "결산분개", 7: "잉여금관련전표", 27: "손익대체분개", 40: "원천세", 86: "과세TI", 87: "영세TI",
+    88: "신용카드", 89: "현금영수증", 90: "자동전표-통장", 129: "사업소득지급",
+}
+DEBIT_CREDIT_NAMES = {1: "매입매출-차변", 2: "매입매출-대변", 3: "일반-차변", 4: "일반-대변"}
+SLIP_SIDE_NAMES = {1: "매출", 2: "매입"}
+# Types of sales and purchase slips (ty_mth2): name, VAT rate in percent (None: exempt or not fixed), and for purchases whether
+# the VAT is deductible (None: no longer in use).
+VAT_SLIP_TYPES = [
+    (11, "과세", 10, None), (12, "영세", 0, None), (13, "면세", None, None), (14, "건별", 10, None), (15, "종합", None, None),
+    (16, "수출", 0, None), (17, "카과", 10, None), (18, "카면", None, None), (19, "카영", 0, None), (21, "전자", 10, None),
+    (22, "현과", 10, None), (23, "현면", None, None), (24, "현영", 0, None), (25, "매세", 10, None),
+    (51, "과세", 10, True), (52, "영세", 0, True), (53, "면세", None, False), (54, "불공", 10, False), (55, "수입", 10, True),
+    (56, "금전", None, None), (57, "카과", 10, True), (58, "카면", None, False), (59, "카영", 0, True), (60, "면건", None, False),
+    (61, "현과", 10, True), (62, "현면", None, False),
+]
+
 # Payment means of the payment-mix chart.
 PAYMENT_MEANS = [(88.0, "카드"), (89.0, "현금영수증"), (86.0, "세금계산서")]
 

@@ -36,7 +36,7 @@ def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
     tasks x folders. A rebalance sends each folder's rows to one task, while adaptive execution still splits
     a very large folder (one dominant company) into several tasks of the advisory size and merges small ones.
     """
-    return df.hint("rebalance", *columns)
+    return df.hint("rebalance", *[f"`{column}`" for column in columns])
 
 
 def input_state_dir(spark: SparkSession, kind: str, source: str) -> str:

@@ -17,6 +17,7 @@ CARD_SLIPS = "card_slips"
 INCOME_ITEMS = "income_items"
 COMPANIES = "companies"
 ACCOUNT_CODES = "account_codes"
+OPENING_BALANCES = "opening_balances"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["ledger_rows", "journal_lines", "vat_slips", "card_slips", "income_items", "companies", "account_codes"]
+TABLES = ["ledger_rows", "journal_lines", "vat_slips", "card_slips", "income_items", "companies", "account_codes", "opening_balances"]
 
 
 def duck_rows(tables_dir: str, sql: str):

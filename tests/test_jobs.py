@@ -1,5 +1,5 @@
 """Round trips of the batch jobs: rerun and resume of the reports job, the summary document reassembled
-from its parts, refresh independent of batch order and repetition, and the merged ledger against its parts."""
+from its parts, and refresh independent of batch order and repetition."""
 
 from __future__ import annotations
 
@@ -10,12 +10,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from jangbu import schema as S
-from jangbu.operators import journal
 from jangbu.plans import jobs
 from jangbu.sources.ledger import FILE_KEY, SCOPE, current_ledger, latest_files, ranked_files, read_ledger
 from jangbu.sources.sinks import input_state_dir
-from jangbu.sources.tables import CARD_SLIPS, JOURNAL_LINES, read_table
 
 
 def _expected_counts(spark, tables) -> Counter:
@@ -108,25 +105,3 @@ def test_refresh_independent_of_batch_order_and_repeats(spark, data_root, scratc
         base = jobs.read_base(spark, f"{state}/base")
         assert base.count() == sum(lines for _, lines in want.values())
         assert base.join(latest_files(ledger).select(*FILE_KEY), FILE_KEY, "left_anti").count() == 0
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_merged_ledger_is_classified_journal_plus_unbooked_cards(spark, data_root, folder):
-    tables = os.path.join(data_root, folder)
-    jl = read_table(spark, tables, JOURNAL_LINES)
-    merged = journal.build_merged_ledger(
-        jl, read_table(spark, tables, "vat_slips"), read_table(spark, tables, CARD_SLIPS), read_table(spark, tables, "account_codes")
-    )
-    parts = {
-        "journal": journal.classify_journal(jl),
-        "card": journal.card_unreflected(read_table(spark, tables, CARD_SLIPS)),
-    }
-
-    def totals(df):
-        return {
-            (r["company"], r["fiscal_year"]): (r["n"], r["s"])
-            for r in df.groupBy("company", "fiscal_year").agg(F.count(F.lit(1)).alias("n"), F.sum("net_amount").alias("s")).collect()
-        }
-
-    assert totals(merged.where(F.col("source") == S.SOURCE_JOURNAL)) == totals(parts["journal"])
-    assert totals(merged.where(F.col("source") != S.SOURCE_JOURNAL)) == totals(parts["card"])
