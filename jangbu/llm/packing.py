@@ -11,20 +11,23 @@ table gives no rows.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jangbu.llm.bpe import MergeReplay, rank_path, with_tokens
+from jangbu.llm.batches import small_batches
+from jangbu.llm.bpe import WORDS, blocks, rank_path, read_ranks
 from jangbu.sources.tables import read_table
 
 WIDTH = 2048
 PADDING = 50256
+# Characters of text that are packed together.
+BLOCK_CHARS = 2_000_000
 SCHEMA = (
     "row_id long, n_tokens int, ids array<int>, positions array<int>, segment_ends array<int>, doc_ids array<long>, "
     "doc_starts array<long>"
@@ -85,9 +88,17 @@ def packed(docs: DataFrame, rank_file: str, width: int = WIDTH, padding: int = P
     among that document's tokens.
     """
 
-    def pack(block: pd.DataFrame, encoded: Iterator[np.ndarray], replay: MergeReplay) -> Iterator[pd.DataFrame]:
+    small_batches(docs.sparkSession)
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
+        for number, block in enumerate(blocks(frames, "text", BLOCK_CHARS)):
+            yield from pack(number, block, (np.array(encode(text), dtype=np.int32) for text in block["text"]))
+
+    def pack(number: int, block: pd.DataFrame, encoded: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
         pieces = [
-            (doc_id, start, ids[start : start + width].astype(np.int32))
+            (doc_id, start, ids[start : start + width])
             for doc_id, ids in zip(block["doc_id"], encoded) for start in range(0, len(ids), width)
         ]
         if not pieces:
@@ -103,11 +114,10 @@ def packed(docs: DataFrame, rank_file: str, width: int = WIDTH, padding: int = P
             positions[: ends[-1]] = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
             out.append((ends[-1], ids, positions, ends, [p[0] for p in parts], [p[1] for p in parts]))
         result = pd.DataFrame(out, columns=["n_tokens", "ids", "positions", "segment_ends", "doc_ids", "doc_starts"])
-        result.insert(0, "row_id", (TaskContext.get().partitionId() << 33) + next(blocks) * (1 << 20) + np.arange(len(out)))
+        result.insert(0, "row_id", (TaskContext.get().partitionId() << 33) + number * (1 << 20) + np.arange(len(out)))
         yield result
 
-    blocks = itertools.count()
-    return with_tokens(docs, pack, SCHEMA, rank_file)
+    return docs.mapInPandas(run, SCHEMA)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
