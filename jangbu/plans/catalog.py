@@ -439,7 +439,7 @@ def run_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_document(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.summary_document(current_ledger(spark, tables_dir))
+    return jobs.stored_summary_document(spark, tables_dir)
 
 
 def card_uses_stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,13 +133,15 @@ def write_base(current: DataFrame, base_path: str) -> None:
 
 def load_current_ledger_into(spark: SparkSession, tables_dir: str, base_path: str) -> tuple[DataFrame, int]:
     """Read the export with its fixed schema, reject rows without company, file_name or row_no (written to
-    ``base_path + '_rejected'`` and counted), keep the newest file per company-year and write the base
+    ``base_path + '_rejected'`` and counted, the count going to ``base_path + '_rejected_count'``), keep the newest file per company-year and write the base
     table. Returns the base table as stored and the number of rejected rows."""
     ledger = read_ledger(spark, tables_dir)
     key_missing = F.col("company").isNull() | F.col("file_name").isNull() | F.col("row_no").isNull()
     rejected = ledger.where(key_missing)
     rejected.write.mode("errorifexists").parquet(base_path + "_rejected")
-    n_rejected = spark.read.parquet(base_path + "_rejected").count()
+    count = spark.read.parquet(base_path + "_rejected").agg(F.count(F.lit(1)).alias("rejected"))
+    count.write.parquet(base_path + "_rejected_count")
+    n_rejected = spark.read.parquet(base_path + "_rejected_count").first().rejected
     write_base(current_base(ledger.where(~key_missing)), base_path)
     return read_base(spark, base_path), n_rejected
 
@@ -479,12 +481,13 @@ def run_meta(led: DataFrame) -> DataFrame:
     )
 
 
-def summary_document(led: DataFrame, records_per_part: int = 1000) -> DataFrame:
+def summary_document(led: DataFrame, records_per_part: int = 1000, stored: dict[str, DataFrame] | None = None) -> DataFrame:
     """The summary document of each company-year as JSON parts: one 'meta' part and the eleven report
     sections, each split into parts of about ``records_per_part`` records.
 
     Columns: company, fiscal_year, section, part, json. Records go to parts by a hash of the record, so no
     part (and no task) has to hold a whole large section; concatenating a section's parts gives its list.
+    Sections are taken from ``stored`` reports, or computed from ``led`` once where there are none.
     """
     meta = run_meta(led).select(
         *SCOPE,
@@ -497,7 +500,7 @@ def summary_document(led: DataFrame, records_per_part: int = 1000) -> DataFrame:
     # bounds them all.
     fits = fits_broadcast(led.select(*SCOPE).distinct())
     for name in SUMMARY_SECTIONS:
-        rep = LEDGER_REPORTS[name](led)
+        rep = stored[name] if stored else materialized(LEDGER_REPORTS[name](led))
         fields = [c for c in rep.columns if c not in SCOPE]
         sizes = rep.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("_n"))
         parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(records_per_part)).cast("int"))
@@ -511,3 +514,14 @@ def summary_document(led: DataFrame, records_per_part: int = 1000) -> DataFrame:
     for d in docs[1:]:
         out = out.unionByName(d)
     return out
+
+
+def stored_summary_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary documents of the ledger in ``tables_dir``, from the tables of the reports job. What that job has finished is
+    read; only missing sections are built, and the job finds them finished later."""
+    out = input_state_dir(spark, "reports_job", tables_dir)
+    ledger_reports_job_into(spark, tables_dir, out, {name: LEDGER_REPORTS[name] for name in SUMMARY_SECTIONS})
+    newest = materialized(newest_finished(spark, out))
+    fits = fits_broadcast(newest)
+    sections = {name: current_report_rows(spark, out, name, newest, fits).drop("file_name") for name in SUMMARY_SECTIONS}
+    return summary_document(join_checked(read_base(spark, f"{out}/base"), newest, FILE_KEY, "left_semi", fits), stored=sections)

@@ -63,7 +63,7 @@ def _typed(text, name: str):
             # The exports' times are UTC, whatever the session's time zone.
             F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")),
             F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd'T'HH:mm:ss Z")),
-            F.try_to_timestamp(text, F.lit("yyyyMMddHHmmss")),
+            F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyyMMddHHmmss Z")),
         )
     if isinstance(kind, (T.IntegerType, T.LongType)):
         # Whole numbers may arrive as "2024" or as 2024.0.

@@ -70,3 +70,14 @@ def test_reports_follow_added_reports_and_changed_data(spark, scratch_dir):
     assert run(two) == {("c1", "basic_pivot"): 1, ("a:b/c", "basic_pivot"): 1}
     assert spark.read.schema("company string").parquet(f"{out}/reports/cost_structure").count() == 0
     assert {r.total for r in jobs.current_report_rows(spark, out, "basic_pivot").collect()} == {3, 4}
+
+
+@pytest.mark.parametrize("first", ["job", "summary"])
+def test_summary_from_stored_reports_equals_summary_from_lines(spark, scratch_dir, first):
+    _write(spark, scratch_dir, [line(0), line(1, trader=None, acct_date="2024"), line(0, company="c2", evidence_type=88.5, source=S.SOURCE_CARD_MISSING)])
+    if first == "job":
+        jobs.ledger_reports_job(spark, scratch_dir).count()
+    parts = lambda df: sorted((r.company, r.section, r.part, r.json) for r in df.collect() if r.section != "meta")
+    assert parts(jobs.stored_summary_document(spark, scratch_dir)) == parts(jobs.summary_document(current_ledger(spark, scratch_dir)))
+    if first == "summary":
+        assert {r.report for r in jobs.ledger_reports_job(spark, scratch_dir).collect()} > set(jobs.SUMMARY_SECTIONS) - {"anomaly_swing", "anomalies"}
