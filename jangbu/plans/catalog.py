@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from jangbu.functions.joins import materialized
 from jangbu.operators import (
-    anomaly, approx, card_booking, cards, charts, cube, evidence, journal, merged_ledger, open_items, patterns, peers, pivots, quality,
-    trader_names, traders, vat,
+    anomaly, approx, books, card_booking, cards, charts, cube, evidence, journal, merged_ledger, open_items, patterns, peers, pivots, quality,
+    trader_names, traders, vat, vat_filing,
 )
 from jangbu.plans import jobs
 from jangbu.sources import ledger as ledger_files
@@ -410,6 +410,44 @@ def open_items_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_items.open_items_aging(lines, _t(spark, tables_dir, OPENING_BALANCES))
 
 
+def trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance-sheet accounts with opening and closing balances; lines without a valid date go to a new quarantine table."""
+    lines = _t(spark, tables_dir, JOURNAL_LINES)
+    books.undated(lines).write.parquet(new_run_dir(spark, "quarantine/trial_balance"))
+    return books.trial_balance(lines, _t(spark, tables_dir, OPENING_BALANCES), _t(spark, tables_dir, ACCOUNT_CODES))
+
+
+def cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources and uses of cash per month; lines without a valid date go to a new quarantine table."""
+    lines = _t(spark, tables_dir, JOURNAL_LINES)
+    books.undated(lines).write.parquet(new_run_dir(spark, "quarantine/cash_flow"))
+    return books.cash_flow(lines, _t(spark, tables_dir, ACCOUNT_CODES))
+
+
+def year_end_carry_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carried balances beside the recorded ones. Those of years without opening balances go to a new table ``opening_balances``, lines
+    without a valid date to a new quarantine table."""
+    lines = _t(spark, tables_dir, JOURNAL_LINES)
+    books.undated(lines).write.parquet(new_run_dir(spark, "quarantine/year_end"))
+    carried = materialized(books.year_end_carry_forward(lines, _t(spark, tables_dir, OPENING_BALANCES)))
+    books.missing_openings(carried).write.parquet(new_run_dir(spark, "opening_balances"))
+    return carried
+
+
+def tax_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax invoices per counterparty and quarter; slips without a valid date go to a new quarantine table."""
+    slips = _t(spark, tables_dir, VAT_SLIPS)
+    vat_filing.undated_slips(slips).write.parquet(new_run_dir(spark, "quarantine/tax_invoices"))
+    return vat_filing.tax_invoice_totals(slips)
+
+
+def vat_journal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register and journal compared slip by slip; slips that aren't ok also go to a new table ``vat_differences``."""
+    checked = materialized(vat_filing.vat_journal_check(_t(spark, tables_dir, VAT_SLIPS), _t(spark, tables_dir, JOURNAL_LINES)))
+    checked.where("result <> 'ok'").write.parquet(new_run_dir(spark, "vat_differences"))
+    return checked
+
+
 def trader_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unified counterparties; the map from each spelling to its key and common name goes to a new table ``trader_map``."""
     led = current_ledger(spark, tables_dir)
@@ -541,6 +579,11 @@ CATALOG = {
     "card_journal_match": (card_journal_match, card_booking.CARD_JOURNAL_MATCH_SQL),
     "card_account_suggestions": (card_account_suggestions, card_booking.CARD_ACCOUNT_SUGGESTIONS_SQL),
     "open_items_aging": (open_items_aging, open_items.OPEN_ITEMS_AGING_SQL),
+    "trial_balance": (trial_balance, books.TRIAL_BALANCE_SQL),
+    "cash_flow": (cash_flow, books.CASH_FLOW_SQL),
+    "year_end_carry_forward": (year_end_carry_forward, books.YEAR_END_CARRY_FORWARD_SQL),
+    "tax_invoice_totals": (tax_invoice_totals, vat_filing.TAX_INVOICE_TOTALS_SQL),
+    "vat_journal_check": (vat_journal_check, vat_filing.VAT_JOURNAL_CHECK_SQL),
     "trader_master": (trader_master, trader_names.TRADER_MASTER_SQL),
     "peer_comparison": (peer_comparison, peers.PEER_COMPARISON_SQL),
     "cube7": (cube7, cube.CUBE7_SQL),
