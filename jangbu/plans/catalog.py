@@ -18,7 +18,7 @@ from jangbu.operators import (
 )
 from jangbu.plans import jobs
 from jangbu.sources import ledger as ledger_files
-from jangbu.sources import raw_exports
+from jangbu.sources import history, raw_exports
 from jangbu.sources.ledger import current_ledger, read_ledger
 from jangbu.sources.sinks import new_run_dir, write_and_reload
 from jangbu.sources.tables import (
@@ -410,6 +410,13 @@ def open_items_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_items.open_items_aging(lines, _t(spark, tables_dir, OPENING_BALANCES))
 
 
+def ledger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of all ledger lines with the time they were valid, from a new stored table that has all their columns."""
+    out = new_run_dir(spark, "ledger_history")
+    history.store_history(read_ledger(spark, tables_dir), out)
+    return history.read_history(spark, out).select(*history.LINE_KEY, "valid_from", "valid_to", "account", "trader", "net_amount")
+
+
 def trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance-sheet accounts with opening and closing balances; lines without a valid date go to a new quarantine table."""
     lines = _t(spark, tables_dir, JOURNAL_LINES)
@@ -579,6 +586,7 @@ CATALOG = {
     "card_journal_match": (card_journal_match, card_booking.CARD_JOURNAL_MATCH_SQL),
     "card_account_suggestions": (card_account_suggestions, card_booking.CARD_ACCOUNT_SUGGESTIONS_SQL),
     "open_items_aging": (open_items_aging, open_items.OPEN_ITEMS_AGING_SQL),
+    "ledger_history": (ledger_history, history.LEDGER_HISTORY_SQL),
     "trial_balance": (trial_balance, books.TRIAL_BALANCE_SQL),
     "cash_flow": (cash_flow, books.CASH_FLOW_SQL),
     "year_end_carry_forward": (year_end_carry_forward, books.YEAR_END_CARRY_FORWARD_SQL),
