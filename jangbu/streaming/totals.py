@@ -9,6 +9,9 @@ it on local disk and in the checkpoint instead of on the JVM heap.
 Each micro-batch's complete result is written to ``<sink>/epoch=<id>``; a restart from the checkpoint
 replays at most the last epoch into the same folder, so totals are never counted twice. The newest epoch
 folder holds the current totals.
+
+A micro-batch takes files up to a number of bytes, not a number of files: each one stores the state of all
+partitions and writes all totals, which costs seconds whether it read one small file or a thousand.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from jangbu.sources.sinks import new_run_dir
 from jangbu.sources.tables import CARD_SLIPS, JOURNAL_LINES, table_path
 
+# Input of one micro-batch. A restart repeats at most that much work.
+BYTES_PER_TRIGGER = 1 << 30
+
 
 def stream_path(tables_dir: str, name: str) -> str:
     """Streaming source path of a table: its folder, or a glob matching exactly its single Parquet file."""
@@ -68,11 +74,11 @@ def start_totals(
     totals,
     checkpoint: str,
     sink: str,
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start a streaming totals job: ``totals`` applied to the Parquet stream at ``source``."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(source)
     writer = totals(stream).writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
         _write_epoch(sink)
     )
