@@ -26,3 +26,12 @@ def test_small_files_of_card_uses_share_a_batch_and_a_restart_counts_none_twice(
     assert run(spark, CARD_USES, folder, totals.card_use_totals, scratch_dir) == ({("c1", "202401", 1, 4, 400, 0)}, 1)
     deliver(spark, CARD_USES, folder, [[(3, "c1", "20240105", 1, 100)], [(4, "c1", "20240131", 1, -30)]])
     assert run(spark, CARD_USES, folder, totals.card_use_totals, scratch_dir) == ({("c1", "202401", 1, 5, 370, 1)}, 2)
+
+
+def test_small_files_of_journal_lines_share_a_batch_and_late_lines_count(spark, scratch_dir):
+    schema, folder = "key_acctit long, company string, da_date string, key_gr int, mn_bungae1 long, mn_bungae2 long", f"{scratch_dir}/lines"
+    deliver(spark, schema, folder, [[(n, "c1", "20240301", 19, 50, 0)] for n in range(3)])
+    assert run(spark, schema, folder, totals.journal_month_totals, scratch_dir) == ({("c1", "202403", 19, 3, 150, 0, 150)}, 1)
+    deliver(spark, schema, folder, [[(2, "c1", "20240301", 19, 50, 0), (9, "c1", "20240102", 19, 0, 20)]])
+    expected = {("c1", "202403", 19, 3, 150, 0, 150), ("c1", "202401", 19, 1, 0, 20, -20)}
+    assert run(spark, schema, folder, totals.journal_month_totals, scratch_dir) == (expected, 2)
