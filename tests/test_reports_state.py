@@ -80,3 +80,14 @@ def test_summary_from_stored_reports_equals_summary_from_lines(spark, scratch_di
     assert parts(jobs.stored_summary_document(spark, scratch_dir)) == parts(jobs.summary_document(current_ledger(spark, scratch_dir)))
     if first == "summary":
         assert {r.report for r in jobs.ledger_reports_job(spark, scratch_dir).collect()} > set(jobs.SUMMARY_SECTIONS) - {"anomaly_swing", "anomalies"}
+
+
+def test_small_report_of_many_company_years_is_written_by_several_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLDERS_PER_TASK", 4)
+    monkeypatch.setattr(jobs, "LINES_PER_TASK", 1)
+    _write(spark, scratch_dir, [line(n, company=f"c{n % 24}") for n in range(48)])
+    out = os.path.join(scratch_dir, "out")
+    found = jobs.ledger_reports_job_into(spark, scratch_dir, out, {"pl_overview": charts.pl_overview})
+    assert _rows(found) == sorted((f"c{n}", 2024, "pl_overview", 1) for n in range(24))
+    name = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    assert spark.read.parquet(f"{out}/reports/pl_overview").select(name).distinct().count() > 1
