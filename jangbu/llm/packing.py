@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jangbu.llm.batches import small_batches
-from jangbu.llm.bpe import WORDS, blocks, rank_path, read_ranks
+from jangbu.llm.bpe import blocks, rank_path, read_ranks
 from jangbu.sources.tables import read_table
 
 WIDTH = 2048
 PADDING = 50256
+# Cuts texts as ``bpe.WORDS`` does. With all cases in one group that need no look at the next character, tiktoken finds a word
+# in one search instead of trying case after case.
+WORDS = r"""(?: ?\p{L}+| ?\p{N}+|'(?:[sdmt]|ll|ve|re)| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s"""
 # Characters of text that are packed together.
 BLOCK_CHARS = 2_000_000
 SCHEMA = (
@@ -92,9 +95,9 @@ def packed(docs: DataFrame, rank_file: str, width: int = WIDTH, padding: int = P
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
+        encode = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks.value, special_tokens={}).encode_to_numpy
         for number, block in enumerate(blocks(frames, "text", BLOCK_CHARS)):
-            yield from pack(number, block, (np.array(encode(text), dtype=np.int32) for text in block["text"]))
+            yield from pack(number, block, (encode(text).astype(np.int32) for text in block["text"]))
 
     def pack(number: int, block: pd.DataFrame, encoded: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
         pieces = [

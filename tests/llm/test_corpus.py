@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from jangbu.llm import bpe, links, merkle, mixing, packing, passages, quality, sharding, simhash, toxicity, vectors
@@ -45,6 +46,15 @@ def test_encoder_equals_tiktoken(encoding):
         assert replay.decode(ids) == text.encode()
 
 
+def test_packing_cuts_words_like_the_encoder_and_in_one_search():
+    r = random.Random(2)
+    texts = ["it's 's don't we'll 'S '", " \n\n\t x  y ", "a\u3000b \x1c한국어 😀", *["".join(r.choices("aAbt1.'sredé한\n\t  ", k=r.randint(1, 200))) for _ in range(2000)]]
+    for text in texts:
+        assert regex.findall(packing.WORDS, text) == regex.findall(bpe.WORDS, text)
+    # Only white space needs a look ahead; all other cases are in the first group.
+    assert packing.WORDS.split(")|", 1)[0].startswith("(?:") and "(?!" not in packing.WORDS[: packing.WORDS.rindex(")|\\s+")]
+
+
 def test_packed_rows_hold_every_token_once(docs, rows, encoding):
     parts, used = {}, 0
     for row in packing.packed(docs.select("doc_id", "text"), bpe.rank_path(), width=64).collect():
