@@ -35,3 +35,12 @@ def test_small_files_of_journal_lines_share_a_batch_and_late_lines_count(spark,
     deliver(spark, schema, folder, [[(2, "c1", "20240301", 19, 50, 0), (9, "c1", "20240102", 19, 0, 20)]])
     expected = {("c1", "202403", 19, 3, 150, 0, 150), ("c1", "202401", 19, 1, 0, 20, -20)}
     assert run(spark, schema, folder, totals.journal_month_totals, scratch_dir) == (expected, 2)
+
+
+def test_new_keys_are_stored_without_counting_them(spark, scratch_dir):
+    folder = f"{scratch_dir}/uses"
+    deliver(spark, CARD_USES, folder, [[(n, "c1", "20240105", 1, 100) for n in (1, 2, 2)]])
+    stream = totals.start_totals(spark, folder, spark.createDataFrame([], CARD_USES).schema, totals.card_use_totals, f"{scratch_dir}/state", f"{scratch_dir}/out", available_now=True)
+    stream.awaitTermination()
+    assert [(state["numRowsUpdated"] > 0, state["numRowsTotal"]) for state in stream.lastProgress["stateOperators"]] == [(True, 0)] * 2
+    assert [row.uses for row in totals.latest_totals(spark, f"{scratch_dir}/out").collect()] == [2]
