@@ -91,3 +91,20 @@ def test_small_report_of_many_company_years_is_written_by_several_tasks(spark, s
     assert _rows(found) == sorted((f"c{n}", 2024, "pl_overview", 1) for n in range(24))
     name = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
     assert spark.read.parquet(f"{out}/reports/pl_overview").select(name).distinct().count() > 1
+
+
+def test_company_years_share_folders_and_keep_their_rows_when_one_is_replaced(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLDERS", 3)
+    monkeypatch.setattr(jobs, "LEDGER_REPORTS", {"cost_structure": charts.cost_structure, "weekday_counts": charts.weekday_counts})
+    rows = [line(0, company=f"c{n}", pl_class=S.CLASS_COST, account="원재료비") for n in range(12)]
+    jobs.refresh_ledger(spark, ledger_df(spark, rows), scratch_dir)
+    files = spark.read.parquet(f"{scratch_dir}/reports/cost_structure").select(F.input_file_name()).distinct()
+    assert files.count() <= 3
+
+    def totals():
+        return {r.company: r.amount for r in jobs.current_report_rows(spark, scratch_dir, "cost_structure").collect()}
+
+    assert totals() == {f"c{n}": 1000 for n in range(12)}
+    jobs.refresh_ledger(spark, ledger_df(spark, [line(0, company="c5", file_name=NEW, pl_class=S.CLASS_COST, account="원재료비", net_amount=7)]), scratch_dir)
+    assert totals() == {f"c{n}": 7 if n == 5 else 1000 for n in range(12)}
+    assert spark.read.parquet(f"{scratch_dir}/reports/cost_structure").count() == 12
